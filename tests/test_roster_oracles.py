@@ -1,0 +1,48 @@
+"""Roster reports against independent DuckDB SQL over the same tables."""
+
+import os
+
+import pytest
+
+from rosterlens.plans import roster, roster_sql
+from tests.oracle import assert_same_rows
+
+CASES = {
+    "active_memberships": roster_sql.ACTIVE_MEMBERSHIPS_SQL,
+    "clean_roster": roster_sql.PEOPLE_SQL,
+    "area_stats": roster_sql.AREA_STATS_SQL,
+    "area_share_summary": roster_sql.AREA_SHARE_SUMMARY_SQL,
+    "monthly_totals": roster_sql.MONTHLY_TOTALS_SQL,
+    "member_type_stats": roster_sql.MEMBER_TYPE_STATS_SQL,
+    "label_mix_by_area": roster_sql.LABEL_MIX_BY_AREA_SQL,
+    "latest_area_shares": roster_sql.LATEST_AREA_SHARES_SQL,
+    "area_share_trend": roster_sql.AREA_SHARE_TREND_SQL,
+    "area_share_change": roster_sql.AREA_SHARE_CHANGE_SQL,
+    "area_role_stats": roster_sql.AREA_ROLE_STATS_SQL,
+    "role_stats": roster_sql.ROLE_STATS_SQL,
+    "role_stats_substring": roster_sql.ROLE_STATS_SUBSTRING_SQL,
+    "role_stats_token": roster_sql.ROLE_STATS_TOKEN_SQL,
+    "role_vocabulary": roster_sql.ROLE_VOCABULARY_SQL,
+    "person_role_matches": roster_sql.PERSON_ROLE_MATCHES_SQL,
+    "role_share_trend": roster_sql.ROLE_SHARE_TREND_SQL,
+    "latest_role_shares": roster_sql.LATEST_ROLE_SHARES_SQL,
+    "latest_area_role_shares": roster_sql.LATEST_AREA_ROLE_SHARES_SQL,
+    "name_labels": roster_sql.NAME_LABELS_SQL,
+    "lexicon_coverage": roster_sql.LEXICON_COVERAGE_SQL,
+    "unknown_first_names": roster_sql.UNKNOWN_FIRST_NAMES_SQL,
+    "override_conflicts": roster_sql.OVERRIDE_CONFLICTS_SQL,
+    "joiners_leavers": roster_sql.JOINERS_LEAVERS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same_rows(getattr(roster, name)(spark, sf001), sf001, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["clean_roster", "area_role_stats", "latest_area_shares", "joiners_leavers"])
+def test_matches_reference_sql_on_dirty_tables(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no dirty copy of the tables next to the scale folders")
+    assert_same_rows(getattr(roster, name)(spark, odd), odd, CASES[name])
