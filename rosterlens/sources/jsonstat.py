@@ -112,11 +112,13 @@ def flatten_cells(
     prepared = docs.select(*keys, parse_dataset(F.col(body)).alias("_ds"))
     per_dim = []
     for dim_id, code_col, _ in dimensions:
+        # A dimension the document lacks gives null codes rather than an error.
         k = F.array_position(ds["id"], dim_id).cast("int")
+        present = k > 0
         after = F.slice(ds["size"], k + 1, F.greatest(F.size(ds["size"]) - k, F.lit(0)))
         per_dim += [
-            F.element_at(ds["size"], k).alias(f"_n_{code_col}"),
-            F.aggregate(after, F.lit(1).cast("long"), lambda a, x: a * x).alias(f"_stride_{code_col}"),
+            F.when(present, F.element_at(ds["size"], k)).alias(f"_n_{code_col}"),
+            F.when(present, F.aggregate(after, F.lit(1).cast("long"), lambda a, x: a * x)).alias(f"_stride_{code_col}"),
             _code_at_position(ds["dimension"][dim_id]["category"]["index"]).alias(f"_codes_{code_col}"),
             ds["dimension"][dim_id]["category"]["label"].alias(f"_labels_{code_col}"),
         ]
