@@ -62,13 +62,15 @@ def attach_labels(
 ) -> DataFrame:
     """Add ``label`` (and optionally ``source``) from the first name in ``name_col``.
 
-    Lookup is exact and case-sensitive. The lookup table is broadcast after a
-    row-count check, so the join is map-side however skewed the names are.
+    Lookup is exact and case-sensitive. The lookup has at most as many rows
+    as the lexicon and override lines together; when those are few it is
+    broadcast, so the join is map-side however skewed the names are.
     """
     lookup = broadcast_if_small(
         name_lookup(lexicon, overrides).select(
             F.col("first_name").alias("_name"), F.col("label").alias("_label"), F.col("source").alias("_source")
-        )
+        ),
+        bound=[lexicon, overrides],
     )
     out = df.join(lookup, F.col(name_col) == F.col("_name"), "left").withColumn("label", collapse_label(F.col("_label")))
     if with_source:

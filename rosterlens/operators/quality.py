@@ -45,7 +45,9 @@ def exact_duplicates(df: DataFrame, candidate_limit: int = 1_000_000) -> DataFra
     """
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in cols]))
-    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    # The repeated hashes are materialised once (a reliable checkpoint), so
+    # counting them and joining them do not run the first pass twice.
+    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h").checkpoint()
     candidates = hashed.join(broadcast_if_small(repeated, candidate_limit), "_h", "left_semi").drop("_h")
     return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
 

@@ -19,15 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.functions.text import regex_contains, split_roles
 from rosterlens.operators.composition import COUNT_COLUMNS, composition_counts
 
 MATCH_MODES = ("regex", "substring", "token")
 
-#: Vocabulary size above which matching falls back to a non-broadcast join.
-VOCABULARY_BROADCAST_LIMIT = 100_000
-
 
 def role_pieces(people: DataFrame, distinct_per_row: bool = True) -> DataFrame:
     """``roles, role``: each distinct role string with each of its pieces."""
@@ -61,7 +57,10 @@ def match_role_strings(strings: DataFrame, vocabulary: DataFrame, mode: str = "r
     if mode == "token":
         pieces = strings.select("roles", F.explode(F.array_distinct(split_roles(F.col("roles")))).alias("role"))
         return pieces.join(vocabulary.select("role").distinct(), "role").select("roles", "role")
-    vocab = broadcast_if_small(vocabulary.select("role").distinct(), VOCABULARY_BROADCAST_LIMIT)
+    # The vocabulary is derived data; counting it would run the cleaning plan
+    # again, so the planner's size check (static estimate, then the runtime
+    # size under adaptive execution) decides on broadcasting it.
+    vocab = vocabulary.select("role").distinct()
     if mode == "regex":
         cond = regex_contains(F.col("roles"), F.col("role"))
     else:

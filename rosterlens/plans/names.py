@@ -20,7 +20,8 @@ def name_label_model(spark: SparkSession, folder: str) -> DataFrame:
     known = inputs.lexicon.select("first_name").unionByName(
         override_names(inputs.overrides).select(F.col("name").alias("first_name"))
     )
-    unknown = names.select("first_name").distinct().join(broadcast_if_small(known), "first_name", "left_anti")
+    known = broadcast_if_small(known, bound=[inputs.lexicon, inputs.overrides])
+    unknown = names.select("first_name").distinct().join(known, "first_name", "left_anti")
     return predict_names(model, unknown).select("first_name", "predicted", "p_female")
 
 
@@ -38,7 +39,8 @@ def label_estimate_error(spark: SparkSession, folder: str) -> DataFrame:
     no_overrides = inputs.overrides.limit(0)
     people = build_people(RosterInputs(inputs.roster, inputs.lexicon, no_overrides))
     scores = out_of_fold_scores(inputs.lexicon).select("first_name", "p_female")
-    scored = people.where(F.col("area").isNotNull()).join(broadcast_if_small(scores), "first_name", "left")
+    scores = broadcast_if_small(scores, bound=[inputs.lexicon])
+    scored = people.where(F.col("area").isNotNull()).join(scores, "first_name", "left")
     miss = (
         F.when(F.col("label") == "female", F.lit(1.0) - F.col("p_female"))
         .when(F.col("label") == "male", F.col("p_female"))

@@ -52,8 +52,14 @@ def chart_shares(df: DataFrame, unknown: bool = True) -> DataFrame:
 
 
 def newest_month(df: DataFrame) -> DataFrame:
-    """Rows of the greatest month in ``df`` (a scalar subquery)."""
-    return df.where(F.col("month") == df.select(F.max("month")).scalar())
+    """Rows of the greatest month in ``df``.
+
+    ``df`` is an aggregated report (rows per month and group), so the
+    whole-table maximum is taken with a window over it rather than a second
+    run of the plan that builds it.
+    """
+    latest = F.max("month").over(Window.partitionBy())
+    return df.withColumn("_latest", latest).where(F.col("month") == F.col("_latest")).drop("_latest")
 
 
 def stored_people(spark: SparkSession, inputs: RosterInputs, warehouse: Warehouse | None = None) -> DataFrame:
@@ -280,7 +286,8 @@ def joiners_leavers(spark: SparkSession, folder: str) -> DataFrame:
     steps = months.withColumn("prev_month", F.lag("month").over(Window.orderBy("month"))).where(
         F.col("prev_month").isNotNull()
     )
-    steps = broadcast_if_small(steps)
+    # People months are a subset of roster months, a one-column scan.
+    steps = broadcast_if_small(steps, bound=[roster_inputs(spark, folder).roster.select("month").distinct()])
     now = people.join(steps, "month")
     before = people.select(F.col("month").alias("prev_month"), "email")
     joined = now.join(before, ["prev_month", "email"], "left_anti").select("month", "area", "label", F.lit(1).alias("j"), F.lit(0).alias("l"))

@@ -122,7 +122,10 @@ def flatten_cells(
             _code_at_position(ds["dimension"][dim_id]["category"]["index"]).alias(f"_codes_{code_col}"),
             ds["dimension"][dim_id]["category"]["label"].alias(f"_labels_{code_col}"),
         ]
-    shaped = prepared.select(*keys, *per_dim, F.posexplode(ds["value"]).alias("_pos", "value"))
+    # Per-document columns are computed in their own projection, below the
+    # explode, so each document's strides and inverse indexes are built once.
+    per_doc = prepared.select(*keys, *per_dim, ds["value"].alias("_values"))
+    shaped = per_doc.select("*", F.posexplode("_values").alias("_pos", "value")).drop("_values")
     cols = [F.col(k) for k in keys]
     for _, code_col, label_col in dimensions:
         digit = F.pmod(F.floor(F.col("_pos") / F.col(f"_stride_{code_col}")), F.col(f"_n_{code_col}"))
