@@ -58,6 +58,13 @@ CASES = {
     "applicant_validation": (recruitment.applicant_validation, recruitment_sql.APPLICANT_VALIDATION_SQL),
     "admission_share": (statistics.admission_share, statistics_sql.ADMISSION_SHARE_SQL),
     "company_comparison": (statistics.company_comparison, statistics_sql.COMPANY_COMPARISON_SQL),
+    "stat_document_validation": (statistics.stat_document_validation, statistics_sql.STAT_DOCUMENT_VALIDATION_SQL),
+    "stat_cube_rows": (statistics.stat_cube_rows, statistics_sql.STAT_CUBE_ROWS_SQL),
+    "cube_slice": (statistics.cube_slice, statistics_sql.CUBE_SLICE_SQL),
+    "cube_sex_pivot": (statistics.cube_sex_pivot, statistics_sql.CUBE_SEX_PIVOT_SQL),
+    "occupation_share_by_age": (statistics.occupation_share_by_age, statistics_sql.OCCUPATION_SHARE_BY_AGE_SQL),
+    "occupation_share_yearly": (statistics.occupation_share_yearly, statistics_sql.OCCUPATION_SHARE_YEARLY_SQL),
+    "admission_vs_workforce": (statistics.admission_vs_workforce, statistics_sql.ADMISSION_VS_WORKFORCE_SQL),
     "roster_validation": (quality.roster_validation, quality_sql.ROSTER_VALIDATION_SQL),
     "duplicate_roster_rows": (quality.duplicate_roster_rows, quality_sql.DUPLICATE_ROSTER_ROWS_SQL),
     "person_multi_email": (quality.person_multi_email, quality_sql.PERSON_MULTI_EMAIL_SQL),
