@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.shares import pct_rounded
 from rosterlens.operators.ranking import list_position
+from rosterlens.operators.reshape import pivot_wide
 
 #: Sex labels of the cube, as published.
 SEX_LABELS = {"both": "Begge kjønn", "men": "Menn", "women": "Kvinner"}
@@ -40,16 +41,9 @@ def sex_pivot(cells: DataFrame) -> DataFrame:
     A null or missing cell is 0. Two cells of one sex for the same key raise
     an error instead of being silently merged.
     """
-    aggs = []
-    for out, label in SEX_LABELS.items():
-        is_sex = F.col("sex") == label
-        aggs += [F.max(F.when(is_sex, F.col("value"))).alias(out), F.count_if(is_sex).alias(f"_n_{out}")]
-    wide = cells.groupBy("doc_id", "occupation_code", "quarter", "age").agg(*aggs)
-    dup = F.greatest(*[F.col(f"_n_{o}") for o in SEX_LABELS]) > 1
-    checked = wide.withColumn("_check", F.when(dup, F.raise_error(F.lit("duplicate cube cell in sex pivot"))))
-    return checked.select(
-        "doc_id", "occupation_code", "quarter", "age",
-        *[F.coalesce(F.col(o), F.lit(0.0)).alias(o) for o in SEX_LABELS],
+    return pivot_wide(
+        cells, ["doc_id", "occupation_code", "quarter", "age"], "sex",
+        {label: out for out, label in SEX_LABELS.items()}, "value", fill=0.0,
     )
 
 

@@ -33,6 +33,13 @@ class Warehouse:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def declare(self, names=PARTITIONED_BY_MONTH) -> None:
+        """Create the named tables empty, with their declared schemas, where absent."""
+        for name in names:
+            if not self.exists(name):
+                empty = self.spark.createDataFrame([], schemas.STORED_TABLES[name])
+                self._writer(empty, name).mode("ignore").parquet(self.path(name))
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a stored table with its declared schema, columns in declared order."""
         schema = schema or schemas.STORED_TABLES.get(name)
