@@ -195,6 +195,22 @@ def person_role_matches(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("month", "person_id", "area", "roles", "label", "role")
 
 
+def role_share_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change of each role's share of women (one decimal shares).
+
+    The role counterpart of :func:`area_share_change`: the previous month is
+    the latest earlier month with a row for the same role.
+    """
+    stats = _role_stats_lazy(spark, folder)
+    shares = stats.select("month", "role", scaled_pct(F.col("n_female"), F.col("n_total"), 1).alias("female_pct"))
+    w = Window.partitionBy("role").orderBy("month")
+    return (
+        shares.withColumn("prev_month", F.lag("month").over(w))
+        .withColumn("prev_female_pct", F.lag("female_pct").over(w))
+        .withColumn("change", F.col("female_pct") - F.col("prev_female_pct"))
+    )
+
+
 def role_share_trend(
     spark: SparkSession, folder: str, roles: Sequence[str] = DEFAULT_TREND_ROLES, minimum: int = 10
 ) -> DataFrame:

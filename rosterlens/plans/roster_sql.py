@@ -233,3 +233,11 @@ l AS (SELECT m.month, b.area, b.label FROM p b JOIN m ON b.month = m.prev
 u AS (SELECT *, 1 AS jn, 0 AS lf FROM j UNION ALL SELECT *, 0, 1 FROM l)
 SELECT month, area, label, CAST(sum(jn) AS BIGINT) AS joined, CAST(sum(lf) AS BIGINT) AS "left"
 FROM u WHERE area IS NOT NULL GROUP BY month, area, label"""
+
+ROLE_SHARE_CHANGE_SQL = f"""WITH {_AREA_ROLE_CTE},
+s AS (SELECT month, role, round_even(100 * n_female / n_total * 10, 0) / 10 AS female_pct FROM role_stats)
+SELECT month, role, female_pct,
+  lag(month) OVER (PARTITION BY role ORDER BY month) AS prev_month,
+  lag(female_pct) OVER (PARTITION BY role ORDER BY month) AS prev_female_pct,
+  female_pct - lag(female_pct) OVER (PARTITION BY role ORDER BY month) AS change
+FROM s"""

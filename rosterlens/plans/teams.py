@@ -53,3 +53,10 @@ def team_crosstab_history(spark: SparkSession, folder: str, warehouse: Warehouse
     inputs = roster_inputs(spark, folder)
     people = stored_people(spark, inputs, warehouse)
     return label_crosstab(open_memberships_by_month(inputs.roster, people), ["month", "team"])
+
+
+def team_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many teams have 1, 2, 3, ... open memberships in the newest month."""
+    rows = team_members(spark, folder).where(F.col("team").isNotNull())
+    sizes = rows.groupBy("team").agg(F.count(F.lit(1)).alias("n_members"))
+    return value_histogram(sizes, "n_members", "n_members", "n_teams")

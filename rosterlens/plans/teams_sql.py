@@ -46,3 +46,7 @@ SELECT month, team, CAST(count_if(label = 'female') AS BIGINT) AS female,
        CAST(count_if(label = 'male') AS BIGINT) AS male,
        CAST(count_if(label = 'unknown') AS BIGINT) AS unknown
 FROM m WHERE team IS NOT NULL AND label IS NOT NULL GROUP BY month, team"""
+
+TEAM_SIZE_DISTRIBUTION_SQL = f"""WITH {_TEAM_MEMBERS_CTE},
+sizes AS (SELECT team, CAST(count(*) AS BIGINT) AS n_members FROM team_members WHERE team IS NOT NULL GROUP BY team)
+SELECT n_members, CAST(count(*) AS BIGINT) AS n_teams FROM sizes GROUP BY n_members"""

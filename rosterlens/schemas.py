@@ -16,7 +16,8 @@ L = T.LongType()
 D = T.DateType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A schema of nullable fields from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
@@ -26,32 +27,32 @@ ROSTER_EXPORT_COLUMNS = [
     "end_date",
 ]
 
-ROSTER = _struct(*[(c, S) for c in ROSTER_EXPORT_COLUMNS], ("month", D))
+ROSTER = struct_of(*[(c, S) for c in ROSTER_EXPORT_COLUMNS], ("month", D))
 
-ROSTER_EXPORT = _struct(
+ROSTER_EXPORT = struct_of(
     ("exported_at", T.TimestampType()), *[(c, S) for c in ROSTER_EXPORT_COLUMNS]
 )
 
-NAME_LEXICON = _struct(("first_name", S), ("label", S))
-NAME_OVERRIDES = _struct(("name", S), ("label", S))
+NAME_LEXICON = struct_of(("first_name", S), ("label", S))
+NAME_OVERRIDES = struct_of(("name", S), ("label", S))
 
-APPLICANTS = _struct(("posting_id", L), ("deadline", S), ("n_total", L), ("n_female", L))
-HIRES = _struct(("posting_id", L), ("published_until", S), ("n_total", L), ("n_female", L))
+APPLICANTS = struct_of(("posting_id", L), ("deadline", S), ("n_total", L), ("n_female", L))
+HIRES = struct_of(("posting_id", L), ("published_until", S), ("n_total", L), ("n_female", L))
 
-STAT_DOCUMENTS = _struct(("doc_id", L), ("fetched_at", T.TimestampType()), ("body", S))
-ADMISSIONS = _struct(("year", L), ("n_female", L), ("n_total", L))
-COMPANIES = _struct(("company", S), ("n_female", L), ("n_total", L))
+STAT_DOCUMENTS = struct_of(("doc_id", L), ("fetched_at", T.TimestampType()), ("body", S))
+ADMISSIONS = struct_of(("year", L), ("n_female", L), ("n_total", L))
+COMPANIES = struct_of(("company", S), ("n_female", L), ("n_total", L))
 
-PEOPLE = _struct(
+PEOPLE = struct_of(
     ("month", D), ("person_id", S), ("area", S), ("team", S), ("roles", S),
     ("member_type", S), ("first_name", S), ("label", S),
 )
 COUNTS = [("n_total", L), ("n_female", L), ("n_unknown", L)]
-AREA_STATS = _struct(("month", D), ("area", S), *COUNTS)
-AREA_ROLE_STATS = _struct(("month", D), ("area", S), ("role", S), *COUNTS)
-ROLE_STATS = _struct(("month", D), ("role", S), *COUNTS)
+AREA_STATS = struct_of(("month", D), ("area", S), *COUNTS)
+AREA_ROLE_STATS = struct_of(("month", D), ("area", S), ("role", S), *COUNTS)
+ROLE_STATS = struct_of(("month", D), ("role", S), *COUNTS)
 
-RECRUITMENT_MERGE = _struct(
+RECRUITMENT_MERGE = struct_of(
     ("posting_id", L), ("deadline", S), ("n_total_applicants", L),
     ("n_female_applicants", L), ("published_until", S), ("n_total_hired", L),
     ("n_female_hired", L),

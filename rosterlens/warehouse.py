@@ -53,10 +53,12 @@ class Warehouse:
         schema = schemas.STORED_TABLES.get(name)
         if schema is not None:
             df = schemas.conform(df, schema)
-        w = df.write
         if name in PARTITIONED_BY_MONTH:
-            w = w.partitionBy("month")
-        return w
+            # Rebalance by month before a partitioned write: adaptive execution
+            # splits a large month over several tasks and merges small ones, so
+            # each month gets a few files of sensible size.
+            return df.hint("rebalance", "month").write.partitionBy("month")
+        return df.write
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Replace the whole table with ``df``; returns the table read back."""

@@ -50,6 +50,8 @@ CASES = {
     "women_per_team_by_role": (teams.women_per_team_by_role, teams_sql.WOMEN_PER_TEAM_BY_ROLE_SQL),
     "team_label_counts": (teams.team_label_counts, teams_sql.TEAM_LABEL_COUNTS_SQL),
     "team_crosstab_history": (teams.team_crosstab_history, teams_sql.TEAM_CROSSTAB_HISTORY_SQL),
+    "team_size_distribution": (teams.team_size_distribution, teams_sql.TEAM_SIZE_DISTRIBUTION_SQL),
+    "role_share_change": (roster.role_share_change, roster_sql.ROLE_SHARE_CHANGE_SQL),
     "best_applicant_row": (recruitment.best_applicant_row, recruitment_sql.BEST_APPLICANT_ROW_SQL),
     "recruitment_merge": (recruitment.recruitment_merge, recruitment_sql.RECRUITMENT_MERGE_SQL),
     "recruitment_csv_round_trip": (recruitment.recruitment_csv_round_trip, recruitment_sql.RECRUITMENT_MERGE_SQL),

@@ -48,7 +48,7 @@ def _tiny_workbook(path):
 
 def test_workbook_reader(spark, tmp_path):
     _tiny_workbook(str(tmp_path / "a.xlsx"))
-    schema = schemas._struct(("posting_id", schemas.L), ("date_text", schemas.S), ("n_total", schemas.L))
+    schema = schemas.struct_of(("posting_id", schemas.L), ("date_text", schemas.S), ("n_total", schemas.L))
     df = read_workbook_sheets(spark, str(tmp_path), {"applicants": {"posting_id": "posting_id", "deadline": "date_text", "n_total": "n_total"}}, schema)
     assert sorted(map(tuple, df.collect()), key=str) == sorted([("applicants", 17, "1.2.2021", 4), ("applicants", None, None, 2)], key=str)
 
