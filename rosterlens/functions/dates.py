@@ -39,3 +39,8 @@ def month_start(c: Column) -> Column:
 def year_of(c: Column) -> Column:
     """Calendar year of a date."""
     return F.year(c)
+
+
+def quarter_year(quarter: Column) -> Column:
+    """Year of a quarter code such as ``2024K1`` (its first four characters), as a long."""
+    return F.substring(quarter, 1, 4).cast("long")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.dates import quarter_year
 from rosterlens.functions.shares import pct_rounded
 from rosterlens.operators.ranking import list_position
 from rosterlens.operators.reshape import pivot_wide
@@ -59,5 +60,5 @@ def female_share_by_age(pivot: DataFrame) -> DataFrame:
 def female_share_yearly(by_age: DataFrame) -> DataFrame:
     """The all-ages share per document and year (from the first quarter)."""
     return by_age.where(F.col("age") == ALL_AGES).select(
-        "doc_id", "occupation_code", F.substring("quarter", 1, 4).cast("long").alias("year"), "female_pct"
+        "doc_id", "occupation_code", quarter_year(F.col("quarter")).alias("year"), "female_pct"
     )

@@ -20,3 +20,15 @@ def with_position(df: DataFrame, order: Sequence[Column], out: str = "position")
 def list_position(c: Column, values: Sequence[str]) -> Column:
     """1-based position of ``c`` in ``values`` (0 when absent), as an int."""
     return F.array_position(F.array(*[F.lit(v) for v in values]), c).cast("int")
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool = False, nulls_first: bool = False) -> DataFrame:
+    """Sort by ``keys`` with the null placement spelled out."""
+    cols = []
+    for k in keys:
+        c = F.col(k)
+        if descending:
+            cols.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
+        else:
+            cols.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
+    return df.orderBy(*cols)

@@ -7,6 +7,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.sources.sql_files import run_sql
+
 #: Label columns of a team crosstab, in order.
 CROSSTAB_LABELS = ("female", "male", "unknown")
 
@@ -22,7 +24,7 @@ def team_members(spark: SparkSession, roster: DataFrame, people: DataFrame) -> D
     The tables are bound to the query text as DataFrame arguments of
     ``spark.sql``, so no session-wide view names are taken.
     """
-    return spark.sql(team_members_sql(), roster=roster, people=people)
+    return run_sql(spark, team_members_sql(), roster=roster, people=people)
 
 
 def label_crosstab(rows: DataFrame, keys: list[str], labels=CROSSTAB_LABELS) -> DataFrame:

@@ -21,6 +21,7 @@ def test_name_lists(spark, tmp_path):
 
 
 def test_csv_round_trip_odd_text(spark, tmp_path):
+    # Made-up rows with separators, quotes, a line break, nulls and an empty string.
     rows = [(1, "a;b", 1, 0, 'say "hi"', 2, 1), (None, None, None, None, "line\nbreak", None, None), (3, "x", 5, 2, "", 0, 0)]
     df = spark.createDataFrame(rows, schemas.RECRUITMENT_MERGE)
     write_semicolon_csv(df, str(tmp_path / "out"))
