@@ -63,6 +63,51 @@ def rebuild_derived(warehouse: Warehouse, lexicon: DataFrame, overrides: DataFra
     return {"people": people, "area_stats": area, "area_role_stats": area_role, "role_stats": role}
 
 
+def _months(df: DataFrame) -> set:
+    return {r["month"] for r in df.select("month").distinct().collect()}
+
+
+def refresh_pending_months(warehouse: Warehouse, lexicon: DataFrame, overrides: DataFrame) -> list:
+    """Bring the derived tables up to date by recomputing only the months they lack.
+
+    A month is pending when the roster holds it and any derived table does
+    not, so a run that stopped half-way is completed by the next one. People
+    and area counts are month-local and are written for pending months only.
+    The role tables are too, unless the pending months bring new role pieces:
+    a new piece can match role strings of old months, so then both role tables
+    are rebuilt whole. Returns the months recomputed. The month lists are
+    metadata (one value per stored month), read with partition pruning.
+    """
+    roster_months = _months(warehouse.read("roster"))
+    derived = ("people", "area_stats", "area_role_stats", "role_stats")
+    if not all(warehouse.exists(t) for t in derived):
+        rebuild_derived(warehouse, lexicon, overrides)
+        return sorted(roster_months)
+    done = set(roster_months)
+    for t in derived:
+        done &= _months(warehouse.read(t))
+    pending = sorted(roster_months - done)
+    if not pending:
+        return []
+    in_pending = F.col("month").isin(pending)
+    old_vocab = role_vocabulary(warehouse.read("people").where(~in_pending))
+    inputs = RosterInputs(warehouse.read("roster").where(in_pending), lexicon, overrides)
+    warehouse.replace_months(build_people(inputs), "people")
+    fresh = warehouse.read("people").where(in_pending)
+    warehouse.replace_months(area_stats_of(fresh), "area_stats")
+    grows = role_vocabulary(fresh).join(old_vocab, "role", "left_anti").limit(1).count() > 0
+    if grows:
+        people = warehouse.read("people")
+        area_role = warehouse.replace(area_role_counts(people, role_vocabulary(people)), "area_role_stats")
+        warehouse.replace(sum_counts(area_role, ["month", "role"]), "role_stats")
+    else:
+        vocab = role_vocabulary(warehouse.read("people"))
+        warehouse.replace_months(area_role_counts(fresh, vocab), "area_role_stats")
+        area_role = warehouse.read("area_role_stats").where(in_pending)
+        warehouse.replace_months(sum_counts(area_role, ["month", "role"]), "role_stats")
+    return pending
+
+
 def table_row_counts(warehouse: Warehouse, names=REFRESHED_TABLES) -> DataFrame:
     """``table_name, n_rows`` for the stored tables."""
     parts = [warehouse.read(n).select(F.lit(n).alias("table_name")).groupBy("table_name").count() for n in names]

@@ -2,11 +2,12 @@
 
 Each micro-batch runs the monthly job on the files it received: months the
 roster already holds are skipped, every new month is appended whole, and the
-derived tables are rebuilt. An export file carries whole months (one export
+derived tables are brought up to date - by default only for the months they
+lack (see :func:`refresh_pending_months`), or rebuilt whole on request. An export file carries whole months (one export
 is one snapshot), and a file never spans two micro-batches, so a month is
 appended once with all its rows. Progress lives in the stream's checkpoint;
 a batch replayed after a stop finds its months already stored and only
-rebuilds the derived tables, so a restart neither loses nor repeats a month.
+completes the derived tables, so a restart neither loses nor repeats a month.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens import schemas
-from rosterlens.plans.refresh import ingest_exports, rebuild_derived
+from rosterlens.plans.refresh import ingest_exports, rebuild_derived, refresh_pending_months
 from rosterlens.warehouse import Warehouse
 
 
@@ -36,13 +37,18 @@ def start_snapshot_stream(
     overrides: DataFrame,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    full_rebuild: bool = False,
 ) -> StreamingQuery:
     """Start the export stream; each batch ingests new months and refreshes the tables."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest_exports(warehouse, batch)
-        if warehouse.exists("roster"):
+        if not warehouse.exists("roster"):
+            return
+        if full_rebuild:
             rebuild_derived(warehouse, lexicon, overrides)
+        else:
+            refresh_pending_months(warehouse, lexicon, overrides)
 
     writer = export_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)

@@ -97,3 +97,19 @@ def test_area_stats_stream_matches_batch(spark, sf0001, tmp_path, lookups):
     q.awaitTermination()
     want = area_stats_of(build_people(RosterInputs(roster, *lookups)))
     assert rows(out.read("area_stats")) == rows(want)
+
+
+def test_pending_month_refresh_equals_full_rebuild(spark, sf0001, tmp_path, lookups):
+    roster = read_table(spark, sf0001, "roster")
+    months = sorted(r.month for r in roster.select("month").distinct().collect())
+    full = Warehouse(spark, str(tmp_path / "full"))
+    full.replace(roster, "roster")
+    refresh.rebuild_derived(full, *lookups)
+    inc = Warehouse(spark, str(tmp_path / "inc"))
+    inc.replace(roster.where(F.col("month") < months[-3]), "roster")
+    refresh.rebuild_derived(inc, *lookups)
+    inc.replace_months(roster.where(F.col("month") >= months[-3]), "roster")
+    assert refresh.refresh_pending_months(inc, *lookups) == months[-3:]
+    assert refresh.refresh_pending_months(inc, *lookups) == []
+    for table in ("people", "area_stats", "area_role_stats", "role_stats"):
+        assert rows(inc.read(table)) == rows(full.read(table))
