@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.sizing import broadcast_if_small
@@ -62,6 +62,26 @@ def newest_month(df: DataFrame) -> DataFrame:
     return df.withColumn("_latest", latest).where(F.col("month") == F.col("_latest")).drop("_latest")
 
 
+def newest_active_month(roster: DataFrame, with_area: bool = False) -> Column:
+    """Scalar subquery: the newest month with an active membership (with an area, if asked).
+
+    People rows are month-local, so this is the newest month of ``people``
+    (or of the area counts) without running the deduplication over the whole
+    history: a membership is active in a month exactly when that month has a
+    people row, and a month has a people row with an area exactly when one of
+    its active memberships has an area, since the greatest area wins.
+    """
+    active = active_at_snapshot(roster)
+    if with_area:
+        active = active.where(F.col("area").isNotNull())
+    return active.select(F.max("month")).scalar()
+
+
+def people_of_month(inputs: RosterInputs, month: Column) -> DataFrame:
+    """People rows of one month, built from that month's roster rows only."""
+    return build_people(RosterInputs(inputs.roster.where(F.col("month") == month), inputs.lexicon, inputs.overrides))
+
+
 def stored_people(spark: SparkSession, inputs: RosterInputs, warehouse: Warehouse | None = None) -> DataFrame:
     """Build ``people``, replace the stored table and return it read back."""
     wh = run_warehouse(spark, warehouse)
@@ -119,8 +139,9 @@ def latest_area_shares(spark: SparkSession, folder: str, minimum: int = 10) -> D
     The month is chosen before the size filter; ``position`` orders by the
     female plus unknown share, then area.
     """
-    stats = area_stats_of(build_people(roster_inputs(spark, folder)))
-    shares = chart_shares(with_min_size(newest_month(stats), minimum))
+    inputs = roster_inputs(spark, folder)
+    stats = area_stats_of(people_of_month(inputs, newest_active_month(inputs.roster, with_area=True)))
+    shares = chart_shares(with_min_size(stats, minimum))
     ranked = with_position(shares, [(F.col("female_pct") + F.col("unknown_pct")).asc(), F.col("area").asc()])
     return ranked.select("month", "area", "n_total", "female_pct", "unknown_pct", "position")
 

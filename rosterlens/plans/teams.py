@@ -13,17 +13,21 @@ from rosterlens.operators.teams import (
     value_histogram,
 )
 from rosterlens.plans.inputs import roster_inputs
-from rosterlens.plans.roster import stored_people
+from rosterlens.plans.roster import newest_active_month, people_of_month, stored_people
 from rosterlens.warehouse import Warehouse
 
 #: Role string used by the single-role team histogram.
 DEFAULT_TEAM_ROLE = "Utvikler"
 
 
-def team_members(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Open memberships of the newest month with each person's label."""
+def team_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Open memberships of the newest month with each person's label.
+
+    Only the newest people month takes part, so only that month's roster
+    rows are cleaned and labelled.
+    """
     inputs = roster_inputs(spark, folder)
-    people = stored_people(spark, inputs, warehouse)
+    people = people_of_month(inputs, newest_active_month(inputs.roster))
     return run_team_members(spark, inputs.roster, people)
 
 
