@@ -22,6 +22,7 @@ from rosterlens.operators.ranking import list_position, with_position
 from rosterlens.operators.roles import area_role_counts, person_role_pairs, role_holders, role_vocabulary as vocabulary_of
 from rosterlens.operators.roster import with_validity, active_at_snapshot
 from rosterlens.plans.inputs import roster_inputs, run_warehouse
+from rosterlens.session import checkpoint_root
 from rosterlens.warehouse import Warehouse
 
 #: Roles followed by the share trend, in display order.
@@ -188,6 +189,8 @@ def role_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = N
 
 
 def _role_stats_lazy(spark: SparkSession, folder: str, mode: str = "regex") -> DataFrame:
+    # people is read twice (vocabulary and counts); Spark reuses the shared
+    # shuffle of the cleaning plan, so it is not materialised.
     people = build_people(roster_inputs(spark, folder))
     return sum_counts(area_role_counts(people, vocabulary_of(people), mode), ["month", "role"])
 
@@ -199,7 +202,8 @@ def role_stats_substring(spark: SparkSession, folder: str) -> DataFrame:
 
 def role_stats_token(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per month and role, a role held only if it is a piece of the string."""
-    people = build_people(roster_inputs(spark, folder)).where(F.col("area").isNotNull() & F.col("roles").isNotNull())
+    people = build_people(roster_inputs(spark, folder))
+    people = people.where(F.col("area").isNotNull() & F.col("roles").isNotNull())
     return sum_counts(area_role_counts(people, vocabulary_of(people), "token"), ["month", "role"])
 
 
@@ -317,8 +321,11 @@ def override_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def joiners_leavers(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, area and label: people who joined or left since the previous month."""
+    # The people rows are read four times below; a reliable checkpoint runs
+    # the cleaning plan once and cuts the lineage for the joins.
+    checkpoint_root(spark)
     people = build_people(roster_inputs(spark, folder), keep_email=True).where(F.col("email").isNotNull())
-    people = people.select("month", "email", "area", "label")
+    people = people.select("month", "email", "area", "label").checkpoint()
     months = people.select("month").distinct()
     steps = months.withColumn("prev_month", F.lag("month").over(Window.orderBy("month"))).where(
         F.col("prev_month").isNotNull()
