@@ -46,8 +46,3 @@ def ratio_pct(n: Column, t: Column) -> Column:
 def pct_scaled_first(n: Column, t: Column) -> Column:
     """``100 * n / t`` unrounded."""
     return F.when(t != 0, (F.lit(100) * n).cast("double") / t.cast("double"))
-
-
-def pct_scaled_first_rounded(n: Column, t: Column, digits: int = 1) -> Column:
-    """Alias of :func:`scaled_pct` kept for symmetry with the other forms."""
-    return scaled_pct(n, t, digits)

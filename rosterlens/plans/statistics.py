@@ -14,7 +14,6 @@ from rosterlens.operators.comparisons import (
     company_shares,
 )
 from rosterlens.operators.cube import ALL, female_share_by_age, female_share_yearly, sex_pivot, slice_cells
-from rosterlens.plans.inputs import run_warehouse
 from rosterlens.sources.jsonstat import flatten_cells, validate_documents
 from rosterlens.sources.tables import read_table
 from rosterlens.warehouse import Warehouse

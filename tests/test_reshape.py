@@ -1,7 +1,6 @@
 """Reshaping helpers and table declaration."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterlens.operators.reshape import nan_to_null, pivot_wide, union_all, value_counts
 from rosterlens.warehouse import Warehouse
