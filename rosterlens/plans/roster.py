@@ -172,7 +172,9 @@ def _stored_role_tables(
     spark: SparkSession, folder: str, warehouse: Warehouse | None, mode: str = "regex"
 ) -> tuple[Warehouse, DataFrame, DataFrame]:
     wh = run_warehouse(spark, warehouse)
-    people = stored_people(spark, roster_inputs(spark, folder), wh)
+    # people feeds both the vocabulary and the counts; the two branches share
+    # the cleaning plan's shuffle (exchange reuse), so it is not stored first.
+    people = build_people(roster_inputs(spark, folder))
     arc = wh.replace(area_role_counts(people, vocabulary_of(people), mode), "area_role_stats")
     return wh, people, arc
 
