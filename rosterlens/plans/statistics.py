@@ -14,15 +14,23 @@ from rosterlens.operators.comparisons import (
     company_shares,
 )
 from rosterlens.operators.cube import ALL, female_share_by_age, female_share_yearly, sex_pivot, slice_cells
+from rosterlens.plans.inputs import run_warehouse
 from rosterlens.sources.jsonstat import flatten_cells, validate_documents
 from rosterlens.sources.tables import read_table
 from rosterlens.warehouse import Warehouse
 
 
-def stat_document_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Structural checks of every statistics document."""
-    docs = read_table(spark, folder, "stat_documents")
-    return validate_documents(docs).select("doc_id", "parses", "n_cells", "n_values", "n_null", "dimension_order", "ok")
+def stat_document_validation(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Structural checks of every statistics document.
+
+    Documents failing a check are written to a quarantine table (with their
+    body and checks) before anything is flattened; the check rows of all
+    documents are returned.
+    """
+    wh = run_warehouse(spark, warehouse, "statistics")
+    checked = validate_documents(read_table(spark, folder, "stat_documents"))
+    checked.where(~F.col("ok")).write.mode("overwrite").parquet(wh.path("stat_documents_quarantine"))
+    return checked.select("doc_id", "parses", "n_cells", "n_values", "n_null", "dimension_order", "ok")
 
 
 def valid_documents(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
