@@ -12,6 +12,7 @@ do not change the final counts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +24,7 @@ from rosterlens.plans.roster import area_stats_of
 from rosterlens.warehouse import Warehouse
 
 _STATE_COLUMNS = ["month", "email", "area", "team", "person_id", "roles", "given_names", "member_type"]
+_STATE_SCHEMA = schemas.struct_of(*[(c, schemas.ROSTER[c].dataType) for c in _STATE_COLUMNS])
 
 
 def start_area_stats_stream(
@@ -39,13 +41,17 @@ def start_area_stats_stream(
     state_path = f"{checkpoint.rstrip('/')}/state/best_membership"
 
     def state_exists() -> bool:
-        return Warehouse(spark, checkpoint.rstrip("/") + "/state").exists("best_membership")
+        try:
+            spark.read.schema(_STATE_SCHEMA).parquet(state_path)
+        except AnalysisException:
+            return False
+        return True
 
     def process(batch: DataFrame, batch_id: int) -> None:
         candidates = active_at_snapshot(batch).select(_STATE_COLUMNS)
         touched = candidates.select("month").distinct()
         if state_exists():
-            previous = spark.read.parquet(state_path).select(_STATE_COLUMNS)
+            previous = spark.read.schema(_STATE_SCHEMA).parquet(state_path).select(_STATE_COLUMNS)
             previous = previous.join(broadcast_if_small(touched), "month", "left_semi")
             candidates = candidates.unionByName(previous)
         merged = keep_first_per_email(candidates).checkpoint()

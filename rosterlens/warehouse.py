@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from rosterlens import schemas
 
@@ -28,10 +29,12 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        """Whether the table's folder exists (a listing; no data is read)."""
+        try:
+            self.read(name)
+        except AnalysisException:
+            return False
+        return True
 
     def declare(self, names=PARTITIONED_BY_MONTH) -> None:
         """Create the named tables empty, with their declared schemas, where absent."""
