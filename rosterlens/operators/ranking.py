@@ -17,6 +17,31 @@ def with_position(df: DataFrame, order: Sequence[Column], out: str = "position")
     return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))
 
 
+def ordered_position(df: DataFrame, order: Sequence[Column], out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Number rows from 1 in the given order without sending them to one task.
+
+    Rows are range-partitioned by the order (so partition ``i`` holds only
+    rows sorting before those of partition ``i + 1``), the assignment is
+    pinned with a reliable checkpoint, rows are numbered within their range,
+    and each range adds the number of rows in the ranges before it; those
+    offsets come from a table with one row per partition. The order must be
+    total (ties broken) for the numbering to be unique.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))
+    )
+    return (
+        local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
 def list_position(c: Column, values: Sequence[str]) -> Column:
     """1-based position of ``c`` in ``values`` (0 when absent), as an int."""
     return F.array_position(F.array(*[F.lit(v) for v in values]), c).cast("int")

@@ -18,7 +18,7 @@ from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.functions.shares import pct_of_rounded_ratio, ratio_pct, scaled_pct
 from rosterlens.operators.composition import composition_counts, part_of_whole, sum_counts, with_min_size
 from rosterlens.operators.people import RosterInputs, build_people
-from rosterlens.operators.ranking import list_position, with_position
+from rosterlens.operators.ranking import list_position, ordered_position, with_position
 from rosterlens.operators.roles import area_role_counts, person_role_pairs, role_holders, role_vocabulary as vocabulary_of
 from rosterlens.operators.roster import with_validity, active_at_snapshot
 from rosterlens.plans.inputs import roster_inputs, run_warehouse
@@ -298,7 +298,10 @@ def unknown_first_names(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("first_name")
         .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("month").alias("n_months"))
     )
-    return with_position(names, [F.col("n").desc(), F.col("first_name").asc()])
+    # Distinct names grow with the roster, so they are numbered without a
+    # single-task window.
+    checkpoint_root(spark)
+    return ordered_position(names, [F.col("n").desc(), F.col("first_name").asc()])
 
 
 def override_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,3 +29,16 @@ def test_declare_tables(spark, tmp_path):
     wh.declare()
     assert wh.read("people").count() == 0
     assert wh.read("area_stats").columns == ["month", "area", "n_total", "n_female", "n_unknown"]
+
+
+def test_ordered_position_matches_a_global_sort(spark):
+    from pyspark.sql import functions as F
+
+    from rosterlens.operators.ranking import ordered_position
+
+    # Made-up names with many ties on n, numbered by n descending then name.
+    rows = [(f"name{i:04d}", i % 7) for i in range(1000)]
+    df = spark.createDataFrame(rows, "first_name string, n long")
+    got = {r.first_name: r.position for r in ordered_position(df, [F.col("n").desc(), F.col("first_name").asc()], partitions=5).collect()}
+    want = {name: i + 1 for i, (name, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
