@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.session import checkpoint_root
+
 #: Upper bound on propagation rounds; reaching it raises instead of returning a partial answer.
 MAX_ROUNDS = 200
 
@@ -31,6 +33,7 @@ def connected_identities(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``edges`` must hold the distinct (person_id, email) pairs; person ids
     without any e-mail can be unioned in by the caller as their own component.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("person_id").distinct().withColumn("identity", F.col("person_id")).checkpoint()
     for _ in range(max_rounds):

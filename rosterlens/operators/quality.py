@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import parse_iso_date
 from rosterlens.functions.sizing import broadcast_if_small
+from rosterlens.session import checkpoint_root
 
 #: Roster checks, in reporting order.
 ROSTER_CHECKS = ("null_person_id", "null_email", "null_area", "bad_start", "bad_end", "end_before_start")
@@ -43,6 +44,7 @@ def exact_duplicates(df: DataFrame, candidate_limit: int = 1_000_000) -> DataFra
     rows whose hash occurs more than once are grouped exactly on every
     column, which also removes hash collisions.
     """
+    checkpoint_root(df.sparkSession)
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in cols]))
     # The repeated hashes are materialised once (a reliable checkpoint), so
