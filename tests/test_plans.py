@@ -31,3 +31,20 @@ def test_role_matching_runs_on_distinct_strings(spark, sf001):
 def test_no_python_in_reports(spark, sf001):
     for df in (teams.team_crosstab(spark, sf001), recruitment.recruitment_yearly(spark, sf001)):
         assert "Python" not in plan_text(df)
+
+
+def test_month_filter_prunes_stored_partitions(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from rosterlens.sources.tables import read_table
+    from rosterlens.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace(read_table(spark, sf0001, "roster"), "roster")
+    one = wh.read("roster").where(F.col("month") == F.lit(dt.date(2024, 12, 1))).select("person_id")
+    plan = plan_text(one)
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(month" in scan and "2024-12-01" in scan
+    assert "ReadSchema: struct<person_id:string>" in scan
