@@ -39,6 +39,7 @@ def _tiny_workbook(path):
     rows.append('<row r="8"><c r="A8" t="s"><v>0</v></c><c r="B8" t="s"><v>1</v></c><c r="C8" t="s"><v>2</v></c></row>')
     rows.append('<row r="9"><c r="A9"><v>17</v></c><c r="B9" t="inlineStr"><is><t>1.2.2021</t></is></c><c r="C9"><v>4</v></c></row>')
     rows.append('<row r="10"><c r="C10"><v>2</v></c></row>')
+    rows.append('<row r="11"><c r="A11"><v>18</v></c><c r="B11"><v>44562</v></c></row>')
     sheet = f'<worksheet xmlns="{main}"><sheetData>{"".join(rows)}</sheetData></worksheet>'
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="applicants" sheetId="1" r:id="rId1"/></sheets></workbook>')
@@ -51,7 +52,15 @@ def test_workbook_reader(spark, tmp_path):
     _tiny_workbook(str(tmp_path / "a.xlsx"))
     schema = schemas.struct_of(("posting_id", schemas.L), ("date_text", schemas.S), ("n_total", schemas.L))
     df = read_workbook_sheets(spark, str(tmp_path), {"applicants": {"posting_id": "posting_id", "deadline": "date_text", "n_total": "n_total"}}, schema)
-    assert sorted(map(tuple, df.collect()), key=str) == sorted([("applicants", 17, "1.2.2021", 4), ("applicants", None, None, 2)], key=str)
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(
+        [("applicants", 17, "1.2.2021", 4), ("applicants", None, None, 2), ("applicants", 18, "44562", None)], key=str
+    )
+    import datetime as dt
+
+    dated = schemas.struct_of(("posting_id", schemas.L), ("deadline", schemas.D))
+    df = read_workbook_sheets(spark, str(tmp_path), {"applicants": {"posting_id": "posting_id", "deadline": "deadline"}}, dated)
+    got = {r.posting_id: r.deadline for r in df.collect() if r.posting_id is not None}
+    assert got == {17: dt.date(2021, 2, 1), 18: dt.date(2022, 1, 1)}
 
 
 def test_approx_people_within_five_percent(spark, sf001):
