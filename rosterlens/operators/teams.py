@@ -54,7 +54,14 @@ def label_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def open_memberships_by_month(roster: DataFrame, people: DataFrame) -> DataFrame:
-    """Open memberships of every month joined to that month's people rows."""
+    """Open memberships of every month joined to that month's people rows.
+
+    Rows without a person id can never match, so they skip the join and get a
+    null label directly; however many there are, they do not pile up in the
+    one shuffle partition that null keys hash to.
+    """
     open_rows = roster.where(F.col("end_date").isNull()).select("month", "team", "person_id")
     labels = people.where(F.col("person_id").isNotNull()).select("month", "person_id", "label")
-    return open_rows.join(labels, ["month", "person_id"], "left")
+    keyed = open_rows.where(F.col("person_id").isNotNull()).join(labels, ["month", "person_id"], "left")
+    unkeyed = open_rows.where(F.col("person_id").isNull()).withColumn("label", F.lit(None).cast("string"))
+    return keyed.unionByName(unkeyed)
