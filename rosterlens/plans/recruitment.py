@@ -32,7 +32,8 @@ def recruitment_merge(spark: SparkSession, folder: str, warehouse: Warehouse | N
     """Postings with their hires, written as a ``;``-separated file and returned."""
     wh = run_warehouse(spark, warehouse, "recruitment")
     merged = _merged(spark, folder)
-    write_semicolon_csv(merged, wh.path("recruitment_merge_csv"))
+    # A warehouse the caller passes holds the file as a table, replaced on each run.
+    write_semicolon_csv(merged, wh.path("recruitment_merge_csv"), "overwrite" if warehouse else "errorifexists")
     return merged
 
 
@@ -40,7 +41,7 @@ def recruitment_csv_round_trip(spark: SparkSession, folder: str, warehouse: Ware
     """Write the merged postings as ``;``-separated text and read them back typed."""
     wh = run_warehouse(spark, warehouse, "recruitment")
     path = wh.path("recruitment_merge_csv")
-    write_semicolon_csv(_merged(spark, folder), path)
+    write_semicolon_csv(_merged(spark, folder), path, "overwrite" if warehouse else "errorifexists")
     return read_semicolon_csv(spark, path, schemas.RECRUITMENT_MERGE)
 
 

@@ -11,14 +11,15 @@ from pyspark.sql import types as T
 _NULL_MARK = "\u0000"
 
 
-def write_semicolon_csv(df: DataFrame, path: str) -> None:
-    """Write UTF-8 text, ``;`` between fields, a header line; replaces ``path``.
+def write_semicolon_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write UTF-8 text, ``;`` between fields, a header line.
 
-    A null is written as an empty field; text holding ``;``, quotes or line
-    breaks is quoted.
+    A null is written as an empty field and an empty string as ``""``; text
+    holding ``;``, quotes or line breaks is quoted. An existing ``path`` is an
+    error unless ``mode`` says otherwise (for example ``"overwrite"``).
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("sep", ";")
         .option("header", True)
         .option("encoding", "UTF-8")
