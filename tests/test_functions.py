@@ -43,3 +43,20 @@ def test_text_functions(spark):
     assert [r.f for r in rows] == ["", "Cato", None, "Åse"]
     assert [r.s for r in rows] == [["a", "b", ""], ["A,B"], None, [""]]
     assert rows[0].t == "x y"
+
+
+def test_export_month_is_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from rosterlens.operators.ingest import utc_month
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Oslo")
+        df = spark.sql(
+            "SELECT TIMESTAMP '2024-12-31 23:30:00 UTC' AS t UNION ALL SELECT TIMESTAMP '2025-01-01 00:10:00 UTC'"
+        )
+        got = sorted(r.m for r in df.select(utc_month(F.col("t")).alias("m")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.date(2024, 12, 1), dt.date(2025, 1, 1)]
