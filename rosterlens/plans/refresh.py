@@ -117,14 +117,22 @@ def table_row_counts(warehouse: Warehouse, names=REFRESHED_TABLES) -> DataFrame:
     return out.withColumnRenamed("count", "n_rows")
 
 
-def monthly_refresh(warehouse: Warehouse, exports: DataFrame, lexicon: DataFrame, overrides: DataFrame) -> DataFrame:
+def monthly_refresh(
+    warehouse: Warehouse, exports: DataFrame, lexicon: DataFrame, overrides: DataFrame, incremental: bool = False
+) -> DataFrame:
     """Ingest new exports, then rebuild the derived tables from the whole history.
 
     The derived tables are rebuilt even when no month was new, so a run that
-    failed half-way heals on the next one.
+    failed half-way heals on the next one. With ``incremental`` only the
+    months the derived tables lack are recomputed (see
+    :func:`refresh_pending_months`); use the full rebuild after changing the
+    lexicon or the override lists, which affect every month.
     """
     ingest_exports(warehouse, exports)
-    rebuild_derived(warehouse, lexicon, overrides)
+    if incremental:
+        refresh_pending_months(warehouse, lexicon, overrides)
+    else:
+        rebuild_derived(warehouse, lexicon, overrides)
     return table_row_counts(warehouse)
 
 

@@ -113,3 +113,16 @@ def test_pending_month_refresh_equals_full_rebuild(spark, sf0001, tmp_path, look
     assert refresh.refresh_pending_months(inc, *lookups) == []
     for table in ("people", "area_stats", "area_role_stats", "role_stats"):
         assert rows(inc.read(table)) == rows(full.read(table))
+
+
+def test_incremental_monthly_refresh_equals_full(spark, sf0001, tmp_path, lookups):
+    exports = read_table(spark, sf0001, "roster_export")
+    full, inc = (Warehouse(spark, str(tmp_path / n)) for n in ("full", "inc"))
+    for wh in (full, inc):
+        wh.replace(read_table(spark, sf0001, "roster"), "roster")
+        refresh.rebuild_derived(wh, *lookups)
+    a = rows(refresh.monthly_refresh(full, exports, *lookups))
+    b = rows(refresh.monthly_refresh(inc, exports, *lookups, incremental=True))
+    assert a == b
+    for table in ("people", "area_stats", "area_role_stats", "role_stats"):
+        assert rows(inc.read(table)) == rows(full.read(table))
