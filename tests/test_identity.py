@@ -46,3 +46,13 @@ def test_roster_matches_brute_force(spark, sf001):
     for p in lonely:
         want[p] = (p, 1, 0)
     assert got == want
+
+
+def test_long_chain_settles(spark):
+    # Made-up chain P000-e000-P001-e001-...-P299 with shuffled id order.
+    n = 300
+    ids = [f"P{(i * 7919) % 1000:04d}" for i in range(n)]
+    pairs = [(ids[i], f"e{i}") for i in range(n - 1)] + [(ids[i + 1], f"e{i}") for i in range(n - 1)]
+    edges = spark.createDataFrame(pairs, "person_id string, email string").distinct()
+    got = {r.person_id: (r.identity, r.n_ids, r.n_emails) for r in connected_identities(edges).collect()}
+    assert got == brute_force(set(pairs))
