@@ -19,11 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.functions.text import regex_contains, split_roles
 from rosterlens.operators.composition import COUNT_COLUMNS, composition_counts
 
 MATCH_MODES = ("regex", "substring", "token")
 
+#: Vocabulary size up to which it is broadcast when its rows must be counted.
+VOCABULARY_BROADCAST_LIMIT = 100_000
+
 
 def role_pieces(people: DataFrame, distinct_per_row: bool = True) -> DataFrame:
     """``roles, role``: each distinct role string with each of its pieces."""
@@ -59,8 +63,12 @@ def match_role_strings(strings: DataFrame, vocabulary: DataFrame, mode: str = "r
         return pieces.join(vocabulary.select("role").distinct(), "role").select("roles", "role")
     # The vocabulary is derived data; counting it would run the cleaning plan
     # again, so the planner's size check (static estimate, then the runtime
-    # size under adaptive execution) decides on broadcasting it.
+    # size under adaptive execution) decides on broadcasting it. Without
+    # adaptive execution the static estimate is too coarse, so the rows are
+    # counted instead.
     vocab = vocabulary.select("role").distinct()
+    if strings.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        vocab = broadcast_if_small(vocab, VOCABULARY_BROADCAST_LIMIT)
     if mode == "regex":
         cond = regex_contains(F.col("roles"), F.col("role"))
     else:

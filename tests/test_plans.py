@@ -48,3 +48,17 @@ def test_month_filter_prunes_stored_partitions(spark, sf0001, tmp_path):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(month" in scan and "2024-12-01" in scan
     assert "ReadSchema: struct<person_id:string>" in scan
+
+
+def test_vocabulary_is_broadcast_without_adaptive_execution(spark, sf0001):
+    from rosterlens.operators.people import build_people
+    from rosterlens.operators.roles import area_role_counts, role_vocabulary
+    from rosterlens.plans.inputs import roster_inputs
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        people = build_people(roster_inputs(spark, sf0001))
+        plan = plan_text(area_role_counts(people, role_vocabulary(people)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
