@@ -59,8 +59,12 @@ class Warehouse:
         if name in PARTITIONED_BY_MONTH:
             # Rebalance by month before a partitioned write: adaptive execution
             # splits a large month over several tasks and merges small ones, so
-            # each month gets a few files of sensible size.
-            return df.hint("rebalance", "month").write.partitionBy("month")
+            # each month gets a few files of sensible size. Without adaptive
+            # execution the hint would put each month in one task, so it is
+            # left out.
+            if self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+                df = df.hint("rebalance", "month")
+            return df.write.partitionBy("month")
         return df.write
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
