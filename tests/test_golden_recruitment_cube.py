@@ -79,3 +79,17 @@ def test_comparisons(spark, folder):
     assert adm == [(2020, 30.0), (2021, 33.3), (2022, None)]
     comp = rows_of(statistics.company_comparison(spark, folder), "company", "female_pct")
     assert sorted(comp, key=str) == sorted([(None, 25.0), ("CO_1", None), ("CO_2", 100 / 3), ("CO_2", 100 / 3)], key=str)
+
+
+def test_cube_slice_parameters(spark, folder):
+    # The made-up cube has no occupation or measure dimension, so their codes are null.
+    assert statistics.cube_slice(spark, folder).count() == 0
+    women = statistics.cube_slice(spark, folder, occupations="all", measures="all", sexes=["2"]).collect()
+    assert sorted((r.quarter, r.value) for r in women) == [("2023K1", 185.0), ("2023K2", 200.0), ("2024K1", None)]
+    assert statistics.cube_slice(spark, folder, occupations="all", measures="all", ages=["-39"]).count() == 0
+
+
+def test_admission_vs_workforce_for_a_chosen_document(spark, folder):
+    rows = {r.year: r for r in statistics.admission_vs_workforce(spark, folder, doc_id=1).collect()}
+    assert rows[2023].workforce_pct == 23.12 and rows[2023].admission_year is None
+    assert rows[2020].admission_pct == 30.0 and rows[2020].workforce_year is None

@@ -107,3 +107,20 @@ def test_sources_and_conflicts(spark, folder):
     assert sources["ada"] == ("unknown", "none")
     conflicts = {r.name: (r.on_female, r.on_male, r.lexicon_label, r.effective) for r in roster.override_conflicts(spark, folder).collect()}
     assert conflicts == {"Eli": (True, False, "male", "female"), "Gry": (True, True, None, "male")}
+
+
+def test_role_share_trend_parameters(spark, folder):
+    got = rows_of(roster.role_share_trend(spark, folder, roles=["Tech lead", "Utvikler"], minimum=1),
+                  "month", "role", "n_total", "female_pct", "role_order")
+    assert got == [
+        (d("2024-02-01"), "Utvikler", 1, 100.0, 2),
+        (d("2024-03-01"), "Tech lead", 1, 0.0, 1),
+        (d("2024-03-01"), "Utvikler", 4, 25.0, 2),
+    ]
+    assert roster.role_share_trend(spark, folder).count() == 0
+
+
+def test_monthly_totals_and_member_types(spark, folder):
+    totals = rows_of(roster.monthly_totals(spark, folder), "month", "n_total", "n_female", "n_unknown", "female_pct")
+    assert totals == [(d("2024-02-01"), 1, 1, 0, 100.0), (d("2024-03-01"), 7, 3, 2, 42.9)]
+    assert roster.member_type_stats(spark, folder).count() == 0
