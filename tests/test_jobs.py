@@ -126,3 +126,22 @@ def test_incremental_monthly_refresh_equals_full(spark, sf0001, tmp_path, lookup
     assert a == b
     for table in ("people", "area_stats", "area_role_stats", "role_stats"):
         assert rows(inc.read(table)) == rows(full.read(table))
+
+
+def test_refresh_of_an_older_month_leaves_the_rest(spark, sf0001, seeded, lookups):
+    refresh.rebuild_derived(seeded, *lookups)
+    before = rows(seeded.read("area_stats"))
+    months = sorted(r.month for r in seeded.read("roster").select("month").distinct().collect())
+    chosen = months[len(months) // 2]
+    got = rows(refresh.refresh_single_month(seeded, *lookups, month=chosen))
+    assert got == [r for r in before if r[0] == chosen]
+    assert rows(seeded.read("area_stats")) == before
+
+
+def test_months_to_load_without_history(spark, sf0001):
+    from rosterlens.operators.ingest import months_to_load
+
+    exports = read_table(spark, sf0001, "roster_export")
+    got = months_to_load(exports, None).collect()
+    assert got and not any(r.stored for r in got)
+    assert sum(r.n_rows for r in got) == exports.count()
