@@ -145,3 +145,18 @@ def test_months_to_load_without_history(spark, sf0001):
     got = months_to_load(exports, None).collect()
     assert got and not any(r.stored for r in got)
     assert sum(r.n_rows for r in got) == exports.count()
+
+
+def test_reports_store_their_tables_by_month(spark, sf0001, tmp_path):
+    import os
+
+    from rosterlens.plans import roster as reports
+
+    wh = Warehouse(spark, str(tmp_path / "stored"))
+    reports.clean_roster(spark, sf0001, wh)
+    reports.area_stats(spark, sf0001, wh)
+    reports.role_stats(spark, sf0001, wh)
+    for table in ("people", "area_stats", "area_role_stats", "role_stats"):
+        parts = [p for p in os.listdir(tmp_path / "stored" / table) if p.startswith("month=")]
+        assert parts, table
+        assert wh.read(table).count() > 0
