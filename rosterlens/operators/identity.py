@@ -1,15 +1,7 @@
 """Identities: connected components of person ids and e-mail addresses.
 
 The graph is bipartite: a person id and an e-mail are joined when they occur
-on the same roster row. Components are found by min-label propagation over
-the distinct edges: every person id starts with its own id as label; each
-round gives every e-mail the least label of its ids, then every id the least
-label of its e-mails and, through the previous round's labels, the label of
-that label (pointer jumping), until no label changes. The number of rounds is
-at most the component diameter, small for people with a few addresses;
-pointer jumping shortens long chains. Each round's labels are written to the shared checkpoint folder
-and read back, so plans and lineage stay short and a lost executor only
-repeats one round.
+on the same roster row.
 """
 
 from __future__ import annotations
@@ -17,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.session import new_run_folder
-
-#: Upper bound on propagation rounds; reaching it raises instead of returning a partial answer.
-MAX_ROUNDS = 1000
+from rosterlens.operators.components import connected_components
 
 
 def identity_edges(roster: DataFrame) -> DataFrame:
@@ -28,62 +17,15 @@ def identity_edges(roster: DataFrame) -> DataFrame:
     return roster.where(F.col("person_id").isNotNull() & F.col("email").isNotNull()).select("person_id", "email").distinct()
 
 
-def connected_identities(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_identities(edges: DataFrame) -> DataFrame:
     """``person_id, identity, n_ids, n_emails`` per distinct person id in ``edges``.
 
     ``identity`` is the least person id of the component (code-point order).
-    ``edges`` must hold the distinct (person_id, email) pairs; person ids
-    without any e-mail can be unioned in by the caller as their own component.
+    Person ids without any e-mail can be unioned in by the caller as their own
+    component.
     """
-    spark = edges.sparkSession
-    folder = new_run_folder(spark, "identity-rounds")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        # Each round's labels are written as a table and read back: a plan
-        # that starts from a file scan carries no history, however many rounds.
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    edges = stored(edges.select("person_id", "email"), "edges")
-    labels = stored(edges.select("person_id").distinct().withColumn("identity", F.col("person_id")), "labels-0")
-    for round_no in range(1, max_rounds + 1):
-        email_label = edges.join(labels, "person_id").groupBy("email").agg(F.min("identity").alias("identity"))
-        proposed = (
-            edges.join(email_label, "email")
-            .groupBy("person_id")
-            .agg(F.min("identity").alias("candidate"))
-        )
-        stepped = labels.join(proposed, "person_id", "left").select(
-            "person_id",
-            F.least("identity", F.coalesce("candidate", "identity")).alias("_step"),
-            F.col("identity").alias("_before"),
-        )
-        # Pointer jumping: also take the (previous) label of one's new label,
-        # so long chains of ids and addresses settle in fewer rounds. The jump
-        # reads the stored labels of the previous round.
-        hop = labels.select(F.col("person_id").alias("_via"), F.col("identity").alias("_hop"))
-        updated = (
-            stepped.join(hop, stepped["_step"] == hop["_via"], "left")
-            .select(
-                "person_id",
-                F.least("_step", F.coalesce("_hop", "_step")).alias("identity"),
-                "_before",
-            )
-            .withColumn("_changed", F.col("identity") < F.col("_before"))
-            .drop("_before")
-        )
-        updated = stored(updated, f"labels-{round_no}")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
-    sizes_ids = labels.groupBy("identity").agg(F.count(F.lit(1)).alias("n_ids"))
-    sizes_emails = (
-        edges.join(labels, "person_id").select("identity", "email").distinct()
-        .groupBy("identity").agg(F.count(F.lit(1)).alias("n_emails"))
-    )
-    return labels.join(sizes_ids, "identity").join(sizes_emails, "identity").select(
-        "person_id", "identity", "n_ids", "n_emails"
-    )
+    # the marks keep both kinds apart and put person ids first, so that each component is named by one
+    nodes = connected_components(edges.select(F.concat(F.lit("0"), "person_id").alias("a"), F.concat(F.lit("1"), "email").alias("b")))
+    named = nodes.select(F.expr("substr(node, 2)").alias("person_id"), F.expr("substr(component, 2)").alias("identity"), F.col("node").startswith("0").alias("_is_id"))
+    sizes = named.groupBy("identity").agg(F.count_if("_is_id").alias("n_ids"), F.count_if(~F.col("_is_id")).alias("n_emails"))
+    return named.where("_is_id").join(sizes, "identity").select("person_id", "identity", "n_ids", "n_emails")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_local_session(app: str = "rosterlens", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -55,3 +55,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder for one run's tables under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+class RunTables:
+    """Intermediate tables of one job, in a fresh folder on the shared storage.
+
+    Reading a stored step back cuts the lineage: plans stay short however many
+    steps there are, and a lost executor costs a re-read.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark, self._folder = spark, new_run_folder(spark, purpose)
+        self._names: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` of this job and read it back."""
+        self._names.add(name)
+        df.write.parquet(f"{self._folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this job stored and no longer reads."""
+        self._names.remove(name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
