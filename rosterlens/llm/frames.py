@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.session import new_run_folder
 
 #: Text bytes handled at once in a task; a single longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

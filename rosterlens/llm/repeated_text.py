@@ -32,7 +32,7 @@ LENGTH, SHORT = 200, 50
 #: Stretches with one hash that are sorted together; more are split by where the short string lies.
 TOGETHER = 2000
 #: Bytes whose suffixes are sorted at once.
-POOL_BYTES = 4 << 20
+POOL_BYTES = 2 << 20
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
