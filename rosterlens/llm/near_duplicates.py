@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.byte_hashes import LOWER, PrefixHashes, Words, mixed, text_bytes
@@ -27,8 +27,10 @@ BANDS, BAND_SAMPLES = 16, 4
 #: Shingles in fewer documents than this share all count as equally rare. So at most
 #: (shingles per document / share) of them have a weight of their own, whatever the corpus size.
 COMMON_SHARE = 0.01
-#: Buckets of up to so many texts are compared in all pairs; larger ones around changing centres.
+#: Buckets of up to so many texts are compared in all pairs; larger ones with a growing number of centres.
 SMALL_BUCKET = 6
+#: Further centres of each step.
+CENTRES = 8
 
 _rng = np.random.default_rng(20)
 #: Draws of the sampling scheme by 16 bits of a hash: two Gamma(2, 1) and a uniform variable.
@@ -190,20 +192,30 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     small = small.groupBy("bucket").agg(F.sort_array(F.collect_list("text_key")).alias("keys"))
     pairs = small.select("keys", F.explode("keys").alias("a")).select("a", F.explode("keys").alias("b")).where("a < b").distinct()
     links = tables.store(_similar(pairs, vectors, weights, similarity), "links-small")
-    large = members.where(F.col("size") > SMALL_BUCKET).select("bucket", "text_key")
-    found, step = [links], 0
-    while not large.isEmpty():
-        # texts that aren't yet in the group of their bucket's centre are compared with it; another centre each time
+    found, step, tried, centres = [links], 0, 0, 1
+    # texts that share most buckets are the most central ones
+    degree = members.where(F.col("size") > SMALL_BUCKET).groupBy("text_key").agg(F.sum("size").alias("degree"))
+    open_ = members.where(F.col("size") > SMALL_BUCKET).select("bucket", "text_key").join(degree, "text_key")
+    while True:
+        # texts outside the main group of their bucket are compared with its most central texts, then with the next
+        # ones, until a step links nothing new. Comparing all pairs would grow with the square of the bucket
         step += 1
-        group = connected_components(_union(found))
-        placed = large.join(group, large["text_key"] == group["node"], "left").select("bucket", "text_key", F.coalesce("component", "text_key").alias("component"))
-        centre = placed.groupBy("bucket").agg(F.min_by(F.struct("text_key", "component"), F.xxhash64("text_key", F.lit(step))).alias("centre"))
-        pairs = placed.join(centre, "bucket").where("component <> centre.component")
-        pairs = pairs.select(F.least("text_key", "centre.text_key").alias("a"), F.greatest("text_key", "centre.text_key").alias("b")).distinct()
+        group = tables.store(connected_components(_union(found)), f"groups-{step}")
+        placed = open_.join(group, open_["text_key"] == group["node"], "left").select("bucket", "text_key", "degree", F.coalesce("component", "text_key").alias("component"))
+        main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+        open_ = tables.store(placed.join(main.where("groups > 1"), "bucket"), f"open-{step}")
+        order = Window.partitionBy("bucket").orderBy(F.desc("degree"), "text_key")
+        centre = open_.select("bucket", F.col("text_key").alias("centre"), F.col("component").alias("centre_component"), F.row_number().over(order).alias("nth")).where(F.col("nth") <= centres)
+        pairs = open_.where("component <> main").join(centre.where(F.col("nth") > tried), "bucket").where("component <> centre_component")
+        pairs = tables.store(pairs.select(F.least("text_key", "centre").alias("a"), F.greatest("text_key", "centre").alias("b")).distinct(), f"pairs-{step}")
+        if pairs.isEmpty():
+            break
         links = tables.store(_similar(pairs, vectors, weights, similarity), f"links-{step}")
-        if links.isEmpty() and step > 1:
+        if step > 1 and links.isEmpty():
             break
         found.append(links)
+        open_ = open_.select("bucket", "text_key", "degree")
+        tried, centres = centres, centres + CENTRES
 
     links = _union(found).distinct()
     counts = links.union(links.select("b", "a")).groupBy(F.col("a").alias("text_key")).agg(F.count("*").alias("n_links"))
