@@ -23,6 +23,8 @@ from rosterlens.llm.frames import stored, table
 SAMPLE_ROWS = 10_000
 #: Features of the model, and documents that a feature must be in.
 FEATURES, MIN_DOCUMENTS = 1024, 5
+#: How far a feature's shares in toxic and clean documents must differ, in standard deviations of chance.
+MIN_DEVIATIONS = 4.5
 #: Expected share of toxic grades from which a document is rejected.
 TOXIC_FROM = 0.5
 WORD = re.compile(r"[^\W_]+")
@@ -63,13 +65,13 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, steps:
         weights, raw = parameters[: x.shape[1]], parameters[x.shape[1] :]
         gaps = np.exp(raw[1:])
         thresholds = raw[0] + np.append(0, gaps.cumsum())
-        score = x @ weights
+        score = (x @ weights.astype(x.dtype)).astype(float)
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         upper, lower = sigmoid(edges[grades + 1] - score), sigmoid(edges[grades] - score)
         likely = np.maximum(upper - lower, 1e-12)
         d_upper, d_lower = upper * (1 - upper) / likely, lower * (1 - lower) / likely
         gradient = np.zeros_like(parameters)
-        gradient[: x.shape[1]] = x.T @ (d_upper - d_lower) / len(x) + penalty * weights
+        gradient[: x.shape[1]] = (d_upper - d_lower).astype(x.dtype) @ x / len(x) + penalty * weights
         by_threshold = np.array([(d_lower[grades == k + 1].sum() - d_upper[grades == k].sum()) / len(x) for k in range(top)])
         gradient[x.shape[1]] = by_threshold.sum()
         gradient[x.shape[1] + 1 :] = by_threshold[::-1].cumsum()[::-1][1:] * gaps
@@ -105,8 +107,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
         return OrdinalModel({}, (-20.0 if toxic else 20.0,))
     counts = sample.select("text", "toxic").mapInArrow(counted, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
     share = F.abs(F.col("t") / toxic - F.col("c") / clean)
-    spread = F.sqrt((F.col("t") + F.col("c")) / (toxic + clean) + F.lit(1e-4))
-    chosen = counts.where(F.col("c") + F.col("t") >= MIN_DOCUMENTS).orderBy((share / spread).desc(), "feature").limit(FEATURES).collect()
+    spread = F.sqrt((F.col("t") + F.col("c")) / (toxic + clean) * (1 / toxic + 1 / clean))
+    counts = counts.where((F.col("c") + F.col("t") >= MIN_DOCUMENTS) & (share >= MIN_DEVIATIONS * spread))
+    chosen = counts.orderBy((share / spread).desc(), "feature").limit(FEATURES).collect()
     place = {r["feature"]: i for i, r in enumerate(chosen)}
     telling = {r["feature"] for r in chosen if r["t"] / toxic > 10 * (r["c"] + 0.5) / clean}
 
