@@ -10,6 +10,7 @@ only replaces what it writes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,8 @@ def _months(df: DataFrame) -> set:
     return {r["month"] for r in df.select("month").distinct().collect()}
 
 
-def refresh_pending_months(warehouse: Warehouse, lexicon: DataFrame, overrides: DataFrame) -> list:
-    """Bring the derived tables up to date by recomputing only the months they lack.
+def refresh_pending_months(warehouse: Warehouse, lexicon: DataFrame, overrides: DataFrame, changed: Iterable[dt.date] = ()) -> list:
+    """Bring the derived tables up to date by recomputing only the months they lack and the ``changed`` ones.
 
     A month is pending when the roster holds it and any derived table does
     not, so a run that stopped half-way is completed by the next one. People
@@ -86,15 +87,15 @@ def refresh_pending_months(warehouse: Warehouse, lexicon: DataFrame, overrides:
     done = set(roster_months)
     for t in derived:
         done &= _months(warehouse.read(t))
-    pending = sorted(roster_months - done)
+    pending = sorted(roster_months - done | roster_months & set(changed))
     if not pending:
         return []
     in_pending = F.col("month").isin(pending)
     old_vocab = role_vocabulary(warehouse.read("people").where(~in_pending))
     inputs = RosterInputs(warehouse.read("roster").where(in_pending), lexicon, overrides)
-    warehouse.replace_months(build_people(inputs), "people")
+    warehouse.replace_months(build_people(inputs), "people", pending)
     fresh = warehouse.read("people").where(in_pending)
-    warehouse.replace_months(area_stats_of(fresh), "area_stats")
+    warehouse.replace_months(area_stats_of(fresh), "area_stats", pending)
     grows = role_vocabulary(fresh).join(old_vocab, "role", "left_anti").limit(1).count() > 0
     if grows:
         people = warehouse.read("people")
@@ -102,19 +103,19 @@ def refresh_pending_months(warehouse: Warehouse, lexicon: DataFrame, overrides:
         warehouse.replace(sum_counts(area_role, ["month", "role"]), "role_stats")
     else:
         vocab = role_vocabulary(warehouse.read("people"))
-        warehouse.replace_months(area_role_counts(fresh, vocab), "area_role_stats")
+        warehouse.replace_months(area_role_counts(fresh, vocab), "area_role_stats", pending)
         area_role = warehouse.read("area_role_stats").where(in_pending)
-        warehouse.replace_months(sum_counts(area_role, ["month", "role"]), "role_stats")
+        warehouse.replace_months(sum_counts(area_role, ["month", "role"]), "role_stats", pending)
     return pending
 
 
 def table_row_counts(warehouse: Warehouse, names=REFRESHED_TABLES) -> DataFrame:
     """``table_name, n_rows`` for the stored tables."""
-    parts = [warehouse.read(n).select(F.lit(n).alias("table_name")).groupBy("table_name").count() for n in names]
+    parts = [warehouse.read(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumnRenamed("count", "n_rows")
+    return out
 
 
 def monthly_refresh(
@@ -145,12 +146,12 @@ def refresh_single_month(
     area count rows of the month.
     """
     roster = warehouse.read("roster")
-    chosen = F.lit(month) if month is not None else roster.select(F.max("month")).scalar()
+    chosen = month or roster.agg(F.max("month")).first()[0]
     inputs = RosterInputs(roster.where(F.col("month") == chosen), lexicon, overrides)
     people = build_people(inputs)
-    warehouse.replace_months(people, "people")
+    warehouse.replace_months(people, "people", [chosen])
     stored_people = warehouse.read("people").where(F.col("month") == chosen)
-    warehouse.replace_months(area_stats_of(stored_people), "area_stats")
+    warehouse.replace_months(area_stats_of(stored_people), "area_stats", [chosen])
     return warehouse.read("area_stats").where(F.col("month") == chosen)
 
 

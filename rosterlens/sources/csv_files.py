@@ -26,6 +26,8 @@ def write_semicolon_csv(df: DataFrame, path: str, mode: str = "errorifexists") -
         .option("quoteAll", False)
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

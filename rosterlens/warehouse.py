@@ -7,9 +7,12 @@ on its own (dynamic partition overwrite) and read with partition pruning.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -72,9 +75,18 @@ class Warehouse:
         self._writer(df, name).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self.read(name)
 
-    def replace_months(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace only the month partitions present in ``df``; others stay."""
-        self._writer(df, name).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+    def replace_months(self, df: DataFrame, name: str, months: Iterable[dt.date] = ()) -> DataFrame:
+        """Replace the month partitions present in ``df``; others stay.
+
+        Those of ``months`` that ``df`` has no rows for become empty.
+        """
+        written = Observation()
+        rows = df.observe(written, F.collect_set("month").alias("months"))
+        self._writer(rows, name).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        if emptied := set(months) - set(written.get["months"]) if months else ():
+            stored = self.read(name)
+            for row in stored.where(F.col("month").isin(emptied)).select("month").distinct().collect():
+                stored.drop("month").limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/month={row['month']}")
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
