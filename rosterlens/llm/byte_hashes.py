@@ -41,7 +41,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, size: int) -> np.ndarray:
     """base^0, base^1, ...; kept, and grown when a longer text comes."""
-    if len(_POWERS.get(base, ())) < size:
+    if base not in _POWERS or len(_POWERS[base]) < size:
         powers = np.full(max(size, 1 << 16), base, np.uint64)
         powers[0] = 1
         _POWERS[base] = np.multiply.accumulate(powers)
