@@ -32,6 +32,9 @@ class PieceVocabulary:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> None:
         self.pieces, self.byte_ids = pieces, byte_ids
         self.longest = max(map(len, pieces), default=1)
+        #: Every end of a piece, with its score if it is a piece itself. Looking back stops at a text that isn't here.
+        self.endings: dict[str, float | None] = {p[i:]: None for p in pieces for i in range(len(p))}
+        self.endings.update((p, score) for p, (_, score) in pieces.items())
         #: Below any piece, so that bytes are used only where no piece fits.
         self.byte_score = min((score for _, score in pieces.values()), default=0.0) - 10.0
         self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
@@ -52,6 +55,7 @@ class PieceVocabulary:
     def stream(self, characters: Iterator[str]) -> Iterator[int]:
         """Ids of a text, given out while its characters come in (spaces as ``SPACE``, others literal)."""
         window: list[str] = []  # characters since the last final boundary
+        endings = self.endings
         scores, back = [0.0], [0]  # best score up to each boundary in the window, and where its last piece starts
         for character in characters:
             window.append(character)
@@ -60,8 +64,11 @@ class PieceVocabulary:
             text = ""
             for i in range(end - 1, max(-1, end - 1 - self.longest), -1):
                 text = window[i] + text
-                if (piece := self.pieces.get(text)) and scores[i] + piece[1] > best:
-                    best, start = scores[i] + piece[1], i
+                if text not in endings:
+                    break
+                score = endings[text]
+                if score is not None and scores[i] + score > best:
+                    best, start = scores[i] + score, i
             scores.append(best)
             back.append(start)
             if end >= 2 * self.longest:
