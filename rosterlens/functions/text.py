@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Finds a character with a meaning of its own in regular expressions.
+PATTERN_CHARACTERS = r"[\\^$.|?*+()\[\]{}]"
 #: Separator between roles inside one role string.
 ROLE_SEPARATOR = ", "
 

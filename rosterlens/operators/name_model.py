@@ -77,17 +77,3 @@ def held_out_accuracy(lexicon: DataFrame, share: float = 0.8, seed: int = 42) ->
     scored = predict_names(fit_name_model(train), test)
     right = scored.agg(F.avg((F.col("predicted") == F.when(F.col("y") == 1.0, "female").otherwise("male")).cast("double")))
     return float(right.first()[0])
-
-
-def out_of_fold_scores(lexicon: DataFrame, folds: int = 5) -> DataFrame:
-    """``first_name, label, p_female`` for each labelled lexicon name, scored by a model
-    that never saw it (names are split into folds by a hash of the name)."""
-    rows = training_rows(lexicon).withColumn("_fold", F.pmod(F.xxhash64("first_name"), F.lit(folds)))
-    parts = []
-    for k in range(folds):
-        model = fit_name_model(rows.where(F.col("_fold") != k).drop("_fold"))
-        parts.append(predict_names(model, rows.where(F.col("_fold") == k).drop("_fold")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("first_name", F.when(F.col("y") == 1.0, "female").otherwise("male").alias("label"), "p_female")

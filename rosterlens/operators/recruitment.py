@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import parse_dotted_date
@@ -31,7 +31,9 @@ def merge_hires(best: DataFrame, hires: DataFrame) -> DataFrame:
     """Postings with each of their hire rows; a null posting id matches a null one.
 
     Hires are not deduplicated, so a posting appears once per hire row, or
-    once with null hire columns when none matches.
+    once with null hire columns when none matches. Hires without a posting id
+    can be many and would meet in one task, so they are kept out of the large
+    join: the few postings without an id are sent to them instead.
     """
     left = best.select(
         "posting_id", "deadline",
@@ -41,11 +43,17 @@ def merge_hires(best: DataFrame, hires: DataFrame) -> DataFrame:
         F.col("posting_id").alias("_hire_posting"), "published_until",
         F.col("n_total").alias("n_total_hired"), F.col("n_female").alias("n_female_hired"),
     )
-    joined = left.join(right, left["posting_id"].eqNullSafe(right["_hire_posting"]), "left")
-    return joined.select(
+    same = F.col("posting_id") == F.col("_hire_posting")
+    joined = left.where(F.col("posting_id").isNotNull()).join(right.where(F.col("_hire_posting").isNotNull()), same, "left")
+    unnamed, hired = left.where(F.col("posting_id").isNull()), right.where(F.col("_hire_posting").isNull())
+    both_null = F.col("posting_id").eqNullSafe(F.col("_hire_posting"))
+    matched = hired.join(F.broadcast(unnamed), both_null)
+    alone = unnamed.join(hired.select("_hire_posting").limit(1), both_null, "left_anti")
+    columns = (
         "posting_id", "deadline", "n_total_applicants", "n_female_applicants",
         "published_until", "n_total_hired", "n_female_hired",
     )
+    return joined.select(*columns).unionByName(matched.select(*columns)).unionByName(alone, allowMissingColumns=True)
 
 
 def posting_shares(merged: DataFrame) -> DataFrame:
@@ -88,25 +96,38 @@ def yearly_recruitment(shares: DataFrame) -> DataFrame:
 RECRUITMENT_CHECKS = ("null_posting_id", "null_total", "null_female", "female_over_total", "bad_date", "orphan_hire")
 
 
-def recruitment_rows(applicants: DataFrame, hires: DataFrame) -> DataFrame:
-    """Applicant and hire rows stacked as ``source, posting_id, date_text, n_total, n_female``."""
-    a = applicants.select(F.lit("applicants").alias("source"), "posting_id", F.col("deadline").alias("date_text"), "n_total", "n_female")
-    h = hires.select(F.lit("hires").alias("source"), "posting_id", F.col("published_until").alias("date_text"), "n_total", "n_female")
-    return a.unionByName(h)
-
-
-def flag_recruitment_rows(applicants: DataFrame, hires: DataFrame) -> DataFrame:
-    """Every applicant and hire row with ``reasons``, the checks it fails (maybe none)."""
-    known = applicants.where(F.col("posting_id").isNotNull()).select(F.col("posting_id").alias("_known")).distinct()
-    rows = recruitment_rows(applicants, hires)
-    rows = rows.join(known, rows["posting_id"] == known["_known"], "left")
+def _failed_checks(date_text: str, orphan: Column) -> Column:
+    """Names of the checks that a row fails (maybe none)."""
     checks = {
         "null_posting_id": F.col("posting_id").isNull(),
         "null_total": F.col("n_total").isNull(),
         "null_female": F.col("n_female").isNull(),
         "female_over_total": F.coalesce(F.col("n_female") > F.col("n_total"), F.lit(False)),
-        "bad_date": F.col("date_text").isNotNull() & parse_dotted_date(F.col("date_text")).isNull(),
-        "orphan_hire": (F.col("source") == "hires") & F.col("posting_id").isNotNull() & F.col("_known").isNull(),
+        "bad_date": F.col(date_text).isNotNull() & parse_dotted_date(F.col(date_text)).isNull(),
+        "orphan_hire": orphan,
     }
-    reasons = F.array_compact(F.array(*[F.when(checks[c], F.lit(c)) for c in RECRUITMENT_CHECKS]))
-    return rows.withColumn("reasons", reasons).drop("_known")
+    return F.array_compact(F.array(*[F.when(checks[c], F.lit(c)) for c in RECRUITMENT_CHECKS]))
+
+
+def flag_applicants(applicants: DataFrame) -> DataFrame:
+    """Applicant rows with ``reasons``, the checks that each fails."""
+    return applicants.withColumn("reasons", _failed_checks("deadline", F.lit(False)))
+
+
+def flag_hires(hires: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Hire rows with ``reasons``; a posting id that no applicant row has is one of them."""
+    known = applicants.where(F.col("posting_id").isNotNull()).select(F.col("posting_id").alias("_known")).distinct()
+    rows = hires.join(known, hires["posting_id"] == known["_known"], "left")
+    orphan = F.col("posting_id").isNotNull() & F.col("_known").isNull()
+    return rows.withColumn("reasons", _failed_checks("published_until", orphan)).drop("_known")
+
+
+def failing_rows(flagged_applicants: DataFrame, flagged_hires: DataFrame) -> DataFrame:
+    """Rows that fail a check, of both tables, as ``source, posting_id, date_text, n_total, n_female, reasons``."""
+    parts = [
+        rows.where(F.size("reasons") > 0).select(
+            F.lit(source).alias("source"), "posting_id", F.col(date_text).alias("date_text"), "n_total", "n_female", "reasons"
+        )
+        for source, rows, date_text in (("applicants", flagged_applicants, "deadline"), ("hires", flagged_hires, "published_until"))
+    ]
+    return parts[0].unionByName(parts[1])

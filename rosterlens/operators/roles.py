@@ -16,11 +16,11 @@ number of people, only with the number of distinct strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.sizing import broadcast_if_small
-from rosterlens.functions.text import regex_contains, split_roles
+from rosterlens.functions.text import PATTERN_CHARACTERS, regex_contains, split_roles
 from rosterlens.operators.composition import COUNT_COLUMNS, composition_counts
 
 MATCH_MODES = ("regex", "substring", "token")
@@ -57,6 +57,7 @@ def match_role_strings(strings: DataFrame, vocabulary: DataFrame, mode: str = "r
     """``roles, role`` for every distinct role string and each role it matches."""
     if mode not in MATCH_MODES:
         raise ValueError(f"mode must be one of {MATCH_MODES}, not {mode!r}")
+    spark = strings.sparkSession
     strings = strings.where(F.col("roles").isNotNull()).select("roles").distinct()
     if mode == "token":
         pieces = strings.select("roles", F.explode(F.array_distinct(split_roles(F.col("roles")))).alias("role"))
@@ -67,15 +68,25 @@ def match_role_strings(strings: DataFrame, vocabulary: DataFrame, mode: str = "r
     # adaptive execution the static estimate is too coarse, so the rows are
     # counted instead.
     vocab = vocabulary.select("role").distinct()
-    if strings.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
         vocab = broadcast_if_small(vocab, VOCABULARY_BROADCAST_LIMIT)
+    cond = F.contains(F.col("roles"), F.col("role"))
     if mode == "regex":
-        cond = regex_contains(F.col("roles"), F.col("role"))
-    else:
-        cond = F.instr(F.col("roles"), F.col("role")) > 0
+        # A role without pattern characters is found as plain text, which needs no compiled pattern.
+        vocab = vocab.withColumn("_pattern", F.regexp_like("role", F.lit(PATTERN_CHARACTERS)))
+        cond = F.when(F.col("_pattern"), regex_contains(F.col("roles"), F.col("role"))).otherwise(cond)
+    # The strings are few bytes but much work, so they are spread by number, which adaptive execution leaves as it is.
+    strings = strings.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "roles")
     return strings.join(vocab, cond, "inner").select("roles", "role")
 
 
+def newest_matched_month(people: DataFrame, vocabulary: DataFrame) -> Column:
+    """Scalar subquery: the newest month in which someone with an area matches a role."""
+    placed = people.where(F.col("area").isNotNull()).select("month", "roles").distinct()
+    matched = match_role_strings(placed.select("roles"), vocabulary).select("roles").distinct()
+    return placed.join(matched, "roles", "left_semi").select(F.max("month")).scalar()
+
+
 def area_role_counts(people: DataFrame, vocabulary: DataFrame, mode: str = "regex") -> DataFrame:
     """Counts per (month, area, role); a person counts once per matching role.
 

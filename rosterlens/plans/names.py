@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.functions.shares import ratio_pct
 from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.operators.labels import override_names, with_first_name
-from rosterlens.operators.name_model import fit_name_model, out_of_fold_scores, predict_names, training_rows
+from rosterlens.operators.name_model import fit_name_model, predict_names, training_rows
 from rosterlens.operators.people import RosterInputs, build_people
 from rosterlens.plans.inputs import roster_inputs
+from rosterlens.sources.tables import read_table
 
 
 def name_label_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,30 +28,32 @@ def name_label_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_estimate_error(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected share of people whose lexicon label misstates their gender, per month and area.
-
-    The lexicon label of each person is compared with the spelling model's
-    probability for the name, scored out of fold (a model that never saw the
-    name). A person labelled female counts ``1 - p_female`` expected errors,
-    one labelled male ``p_female``. People left unknown state no gender and
-    are counted apart. This is an estimate for following label quality over
-    time, not a verdict on any person.
+    """How often the lexicon label misstates people's gender, per month and area.
+
+    The labels are held against what people report about themselves, so the
+    share is measured on the people with both a label and an answer
+    (``n_answered``), and is null where there are none. ``n_labelled`` and
+    ``n_unknown`` count everybody. A label is wrong for everyone who reports
+    another gender, nonbinary included. This follows the quality of the labels
+    over time; it is no verdict on any person.
     """
     inputs = roster_inputs(spark, folder)
     no_overrides = inputs.overrides.limit(0)
-    people = build_people(RosterInputs(inputs.roster, inputs.lexicon, no_overrides))
-    scores = out_of_fold_scores(inputs.lexicon).select("first_name", "p_female")
-    scores = broadcast_if_small(scores, bound=[inputs.lexicon])
-    scored = people.where(F.col("area").isNotNull()).join(scores, "first_name", "left")
-    miss = (
-        F.when(F.col("label") == "female", F.lit(1.0) - F.col("p_female"))
-        .when(F.col("label") == "male", F.col("p_female"))
-    )
-    out = scored.groupBy("month", "area").agg(
-        F.count_if(F.col("label").isin("female", "male")).alias("n_labelled"),
+    people = build_people(RosterInputs(inputs.roster, inputs.lexicon, no_overrides)).where(F.col("area").isNotNull())
+    answers = latest_answers(read_table(spark, folder, "self_reported_gender"))
+    labelled = F.col("label").isin("female", "male")
+    out = people.join(answers, "person_id", "left").groupBy("month", "area").agg(
+        F.count_if(labelled).alias("n_labelled"),
         F.count_if(F.col("label") == "unknown").alias("n_unknown"),
-        F.sum(miss).alias("expected_misstated"),
-    )
-    return out.withColumn(
-        "misstated_pct", F.when(F.col("n_labelled") > 0, F.col("expected_misstated") / F.col("n_labelled") * F.lit(100))
+        F.count_if(labelled & F.col("gender").isNotNull()).alias("n_answered"),
+        F.count_if(labelled & (F.col("gender") != F.col("label"))).alias("n_misstated"),
     )
+    return out.withColumn("misstated_pct", ratio_pct(F.col("n_misstated"), F.nullif(F.col("n_answered"), F.lit(0))))
+
+
+def latest_answers(reports: DataFrame) -> DataFrame:
+    """``person_id, gender``: each person's newest answer; people who gave two different ones that month are left out."""
+    given = reports.where(F.col("person_id").isNotNull() & F.col("month").isNotNull() & F.col("gender").isNotNull())
+    monthly = given.groupBy("person_id", "month").agg(F.min("gender").alias("gender"), F.max("gender").alias("other"))
+    newest = monthly.groupBy("person_id").agg(F.max_by(F.struct("gender", "other"), "month").alias("answer"))
+    return newest.where("answer.gender = answer.other").select("person_id", "answer.gender")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rosterlens import schemas
 from rosterlens.operators.recruitment import (
     best_applicant_row as best_rows,
-    flag_recruitment_rows,
+    failing_rows,
+    flag_applicants,
+    flag_hires,
     merge_hires,
     posting_shares as shares_of,
     yearly_recruitment,
@@ -58,12 +60,13 @@ def recruitment_yearly(spark: SparkSession, folder: str) -> DataFrame:
 def applicant_validation(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Applicant and hire rows failing a check, stored in a quarantine table.
 
-    The rows that pass are stored beside it unchanged, for the downstream
-    reports.
+    The rows that pass are stored beside it, each table with its own columns,
+    for the downstream reports.
     """
     wh = run_warehouse(spark, warehouse, "recruitment")
-    flagged = flag_recruitment_rows(read_table(spark, folder, "applicants"), read_table(spark, folder, "hires"))
-    bad = flagged.where(F.size("reasons") > 0)
-    bad.write.mode("overwrite").parquet(wh.path("recruitment_quarantine"))
-    flagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(wh.path("recruitment_passed"))
+    applicants = read_table(spark, folder, "applicants")
+    flagged = {"applicants": flag_applicants(applicants), "hires": flag_hires(read_table(spark, folder, "hires"), applicants)}
+    failing_rows(*flagged.values()).write.mode("overwrite").parquet(wh.path("recruitment_quarantine"))
+    for name, rows in flagged.items():
+        rows.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(wh.path(f"{name}_passed"))
     return wh.spark.read.parquet(wh.path("recruitment_quarantine"))

@@ -19,7 +19,13 @@ from rosterlens.functions.shares import pct_of_rounded_ratio, ratio_pct, scaled_
 from rosterlens.operators.composition import composition_counts, part_of_whole, sum_counts, with_min_size
 from rosterlens.operators.people import RosterInputs, build_people
 from rosterlens.operators.ranking import list_position, ordered_position, with_position
-from rosterlens.operators.roles import area_role_counts, person_role_pairs, role_holders, role_vocabulary as vocabulary_of
+from rosterlens.operators.roles import (
+    area_role_counts,
+    newest_matched_month,
+    person_role_pairs,
+    role_holders,
+    role_vocabulary as vocabulary_of,
+)
 from rosterlens.operators.roster import with_validity, active_at_snapshot
 from rosterlens.plans.inputs import roster_inputs, run_warehouse
 from rosterlens.session import checkpoint_root
@@ -52,17 +58,6 @@ def chart_shares(df: DataFrame, unknown: bool = True) -> DataFrame:
     return out
 
 
-def newest_month(df: DataFrame) -> DataFrame:
-    """Rows of the greatest month in ``df``.
-
-    ``df`` is an aggregated report (rows per month and group), so the
-    whole-table maximum is taken with a window over it rather than a second
-    run of the plan that builds it.
-    """
-    latest = F.max("month").over(Window.partitionBy())
-    return df.withColumn("_latest", latest).where(F.col("month") == F.col("_latest")).drop("_latest")
-
-
 def newest_active_month(roster: DataFrame, with_area: bool = False) -> Column:
     """Scalar subquery: the newest month with an active membership (with an area, if asked).
 
@@ -212,7 +207,7 @@ def role_stats_token(spark: SparkSession, folder: str) -> DataFrame:
 def role_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct role pieces, the people rows holding each, in code-point order."""
     holders = role_holders(build_people(roster_inputs(spark, folder)))
-    return with_position(holders, [F.col("role").asc()])
+    return ordered_position(holders, [F.col("role").asc()])
 
 
 def person_role_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,19 +242,24 @@ def role_share_trend(
     return out.select("month", "role", "n_total", "female_pct", list_position(F.col("role"), roles).alias("role_order"))
 
 
+def _latest_area_role_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per area and role of the newest month that has any; the vocabulary spans all months."""
+    people = stored_people(spark, roster_inputs(spark, folder))
+    vocabulary = vocabulary_of(people)
+    newest = people.where(F.col("month") == newest_matched_month(people, vocabulary))
+    return area_role_counts(newest, vocabulary)
+
+
 def latest_role_shares(spark: SparkSession, folder: str, minimum: int = 10) -> DataFrame:
     """Newest month's roles of ``minimum`` or more people with their shares."""
-    stats = newest_month(_role_stats_lazy(spark, folder))
+    stats = sum_counts(_latest_area_role_counts(spark, folder), ["month", "role"])
     return chart_shares(with_min_size(stats, minimum)).select("month", "role", "n_total", "female_pct", "unknown_pct")
 
 
 def latest_area_role_shares(spark: SparkSession, folder: str, minimum: int = 10) -> DataFrame:
     """Newest month's area-and-role groups of ``minimum`` or more people."""
-    people = build_people(roster_inputs(spark, folder))
-    stats = newest_month(area_role_counts(people, vocabulary_of(people)))
-    return chart_shares(with_min_size(stats, minimum), unknown=False).select(
-        "month", "area", "role", "n_total", "female_pct"
-    )
+    stats = with_min_size(_latest_area_role_counts(spark, folder), minimum)
+    return chart_shares(stats, unknown=False).select("month", "area", "role", "n_total", "female_pct")
 
 
 # ---------------------------------------------------------------- names and labels

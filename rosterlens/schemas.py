@@ -35,6 +35,7 @@ ROSTER_EXPORT = struct_of(
 
 NAME_LEXICON = struct_of(("first_name", S), ("label", S))
 NAME_OVERRIDES = struct_of(("name", S), ("label", S))
+SELF_REPORTED_GENDER = struct_of(("person_id", S), ("month", D), ("gender", S))
 
 APPLICANTS = struct_of(("posting_id", L), ("deadline", S), ("n_total", L), ("n_female", L))
 HIRES = struct_of(("posting_id", L), ("published_until", S), ("n_total", L), ("n_female", L))
@@ -64,6 +65,7 @@ INPUT_TABLES: dict[str, T.StructType] = {
     "roster_export": ROSTER_EXPORT,
     "name_lexicon": NAME_LEXICON,
     "name_overrides": NAME_OVERRIDES,
+    "self_reported_gender": SELF_REPORTED_GENDER,
     "applicants": APPLICANTS,
     "hires": HIRES,
     "stat_documents": STAT_DOCUMENTS,

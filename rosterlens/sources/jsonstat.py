@@ -48,19 +48,27 @@ def parse_dataset(body: Column) -> Column:
     return F.from_json(body, DATASET)
 
 
-def _position_of_code(index_text: Column) -> Column:
-    """``map<code, position>`` from an index given as an object or an array."""
-    as_map = F.from_json(index_text, T.MapType(T.StringType(), T.LongType()))
-    codes = F.from_json(index_text, T.ArrayType(T.StringType()))
-    as_array = F.map_from_arrays(codes, F.sequence(F.lit(0).cast("long"), (F.size(codes) - 1).cast("long")))
-    return F.when(F.ltrim(index_text).startswith("["), as_array).otherwise(as_map)
+#: The cells as text, so that they can be counted even where one isn't a number.
+_CELL_TEXTS = T.StructType([T.StructField("value", T.ArrayType(T.StringType()))])
 
 
-def _code_at_position(index_text: Column) -> Column:
-    """``map<position, code>``, the inverse of the category index."""
-    return F.map_from_entries(
-        F.transform(F.map_entries(_position_of_code(index_text)), lambda e: F.struct(e["value"], e["key"]))
-    )
+def _ordered_codes(index_text: Column) -> Column:
+    """Codes of a category index by position; the index is an array of codes or an object of code and position."""
+    entries = F.map_entries(F.from_json(index_text, T.MapType(T.StringType(), T.LongType())))
+    placed = F.array_sort(F.transform(entries, lambda e: F.struct(e["value"], e["key"])))
+    as_array = F.from_json(index_text, T.ArrayType(T.StringType()))
+    return F.when(F.ltrim(index_text).startswith("["), as_array).otherwise(F.transform(placed, lambda e: e["key"]))
+
+
+def _lists_positions(index_text: Column, n: Column) -> Column:
+    """Whether a category index gives the positions 0 to ``n`` - 1 to ``n`` different codes."""
+    positions = F.map_values(F.from_json(index_text, T.MapType(T.StringType(), T.LongType())))
+    in_range = F.forall(positions, lambda p: F.coalesce((p >= 0) & (p < n), F.lit(False)))
+    codes = F.from_json(index_text, T.ArrayType(T.StringType()))
+    is_array = F.ltrim(index_text).startswith("[")
+    listed = F.when(is_array, codes).otherwise(positions.cast("array<string>"))
+    all_there = (F.size(listed) == n) & (F.size(F.array_distinct(listed)) == n)
+    return all_there & F.when(is_array, F.forall(codes, lambda c: c.isNotNull())).otherwise(in_range)
 
 
 def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -70,23 +78,18 @@ def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     ``n_null``, ``dimension_order`` (``id`` joined with ``,``) and ``ok``: the
     body parses, ``id`` and ``size`` have equal length, every id names a
     dimension whose index lists exactly size-many distinct positions 0 to
-    size-1, and there are as many values as cells.
+    size-1, and there are as many values as cells, all of them numbers or null.
     """
     ds = parse_dataset(F.col(body))
     parses = F.try_parse_json(F.col(body)).isNotNull()
     out = docs.withColumn("_ds", ds).withColumn("parses", parses)
+    out, cells = out.withColumn("_cells", F.from_json(F.col(body), _CELL_TEXTS)["value"]), F.col("_cells")
     ids, sizes, dims = F.col("_ds.id"), F.col("_ds.size"), F.col("_ds.dimension")
-    n_cells = F.when(F.col("parses") & sizes.isNotNull(), F.aggregate(sizes, F.lit(1).cast("long"), lambda a, x: a * x))
+    n_cells = F.when(F.col("parses") & sizes.isNotNull(), F.aggregate(sizes, F.lit(1).cast("long"), F.try_multiply))
 
     def dim_ok(i: Column) -> Column:
         name = F.element_at(ids, i)
-        n = F.element_at(sizes, i)
-        positions = F.map_values(_position_of_code(dims[name]["category"]["index"]))
-        return (
-            dims[name].isNotNull()
-            & (F.size(positions) == n)
-            & (F.array_sort(F.array_distinct(positions)) == F.sequence(F.lit(0).cast("long"), n - 1))
-        )
+        return dims[name].isNotNull() & _lists_positions(dims[name]["category"]["index"], F.element_at(sizes, i))
 
     ok = (
         F.col("parses")
@@ -96,11 +99,11 @@ def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     )
     return (
         out.withColumn("n_cells", n_cells)
-        .withColumn("n_values", F.when(F.col("_ds.value").isNotNull(), F.size(F.col("_ds.value")).cast("long")))
-        .withColumn("n_null", F.when(F.col("_ds.value").isNotNull(), F.size(F.filter(F.col("_ds.value"), lambda v: v.isNull())).cast("long")))
+        .withColumn("n_values", F.when(cells.isNotNull(), F.size(cells).cast("long")))
+        .withColumn("n_null", F.when(cells.isNotNull(), F.size(F.filter(cells, lambda v: v.isNull())).cast("long")))
         .withColumn("dimension_order", F.array_join(ids, ","))
         .withColumn("ok", F.coalesce(ok, F.lit(False)))
-        .drop("_ds")
+        .drop("_ds", "_cells")
     )
 
 
@@ -119,7 +122,7 @@ def flatten_cells(
         per_dim += [
             F.when(present, F.element_at(ds["size"], k)).alias(f"_n_{code_col}"),
             F.when(present, F.aggregate(after, F.lit(1).cast("long"), lambda a, x: a * x)).alias(f"_stride_{code_col}"),
-            _code_at_position(ds["dimension"][dim_id]["category"]["index"]).alias(f"_codes_{code_col}"),
+            _ordered_codes(ds["dimension"][dim_id]["category"]["index"]).alias(f"_codes_{code_col}"),
             ds["dimension"][dim_id]["category"]["label"].alias(f"_labels_{code_col}"),
         ]
     # Per-document columns are computed in their own projection, below the
@@ -129,7 +132,7 @@ def flatten_cells(
     cols = [F.col(k) for k in keys]
     for _, code_col, label_col in dimensions:
         digit = F.pmod(F.floor(F.col("_pos") / F.col(f"_stride_{code_col}")), F.col(f"_n_{code_col}"))
-        code = F.element_at(F.col(f"_codes_{code_col}"), digit.cast("long"))
+        code = F.get(F.col(f"_codes_{code_col}"), digit.cast("int"))
         cols.append(code.alias(code_col))
         if label_col:
             cols.append(F.element_at(F.col(f"_labels_{code_col}"), code).alias(label_col))

@@ -1,11 +1,10 @@
 """The first-name spelling model: held-out accuracy and which names it scores."""
 
-from pyspark.sql import functions as F
-
 from rosterlens.operators.labels import override_names
 from rosterlens.operators.name_model import held_out_accuracy
 from rosterlens.plans import names
 from rosterlens.sources.tables import read_table
+from tests.helpers import d, write_tables
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -24,6 +23,20 @@ def test_scores_only_unlisted_names(spark, sf001):
     assert not listed & {r.first_name for r in rows}
 
 
-def test_label_error_estimate_is_a_rate(spark, sf001):
-    rows = names.label_estimate_error(spark, sf001).where(F.col("n_labelled") > 0).collect()
-    assert rows and all(0.0 <= r.misstated_pct <= 100.0 for r in rows)
+def test_label_error_is_the_share_that_reports_another_gender(spark, tmp_path):
+    # people, names and answers are made up for the test: 2 of 8 answers differ from the label
+    month = d("2024-01-01")
+
+    def member(i: int, name: str) -> tuple:
+        return (None, "Area", None, "Team", f"P{i}", name, None, "INTERNAL", "Utvikler", None, f"p{i}@example.org", "2020-01-01", None, month)
+
+    answers = [(f"P{i}", month, "female") for i in range(6)] + [("P6", month, "male"), ("P7", month, "nonbinary")]
+    answers += [("P0", d("2023-01-01"), "male"), ("P8", month, "male"), ("P8", month, "female"), ("P9", month, None), (None, month, "male")]
+    folder = write_tables(spark, str(tmp_path), {
+        "roster": [member(i, "Kari") for i in range(12)] + [member(20, "Qzx")],
+        "name_lexicon": [("Kari", "female")],
+        "name_overrides": [("Kari", "male")],
+        "self_reported_gender": answers,
+    })
+    got = names.label_estimate_error(spark, folder).collect()
+    assert [tuple(r) for r in got] == [(month, "Area", 12, 1, 8, 2, 25.0)]
