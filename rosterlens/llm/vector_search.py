@@ -69,14 +69,15 @@ def prune(points: np.ndarray, own: np.ndarray, candidates: np.ndarray, degree: i
     candidates, far = np.take_along_axis(candidates, order, 1), np.take_along_axis(far, order, 1)
     edges, rows = np.full((len(own), degree), -1, np.int64), np.arange(len(own))
     vectors, left = points[candidates], far.copy()
+    squares = np.square(vectors).sum(axis=2)
+    apart = squares[:, :, None] + squares[:, None] - 2 * (vectors @ vectors.transpose(0, 2, 1))
     for k in range(degree):
         best = np.argmin(left, axis=1)
         there = np.isfinite(left[rows, best])
         if not there.any():
             break
         edges[there, k] = candidates[rows, best][there]
-        between = np.square(vectors - vectors[rows, best][:, None]).sum(axis=2)
-        left[(alpha**2 * between <= far) | (rows[:, None] < 0)] = np.inf
+        left[alpha**2 * apart[rows, best] <= far] = np.inf
         left[rows, best] = np.inf
     return edges
 
@@ -138,7 +139,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "start": pa.array([start], pa.int32()), "size": pa.array([len(points)], pa.int32()), "points": [points.tobytes()], "graph": [graph.astype("<i4").tobytes()], "ids": [rows.column("ids").to_pylist()]})
 
     shard = F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")
-    index = indexed.withColumn("shard", shard).groupBy("shard").applyInArrow(indexed_shard, "shard int, start int, size int, points binary, graph binary, ids array<array<long>>")
+    # few bytes but much work: a fixed number of partitions keeps adaptive execution from merging the shards into one task
+    index = indexed.withColumn("shard", shard).repartition(shards, "shard").groupBy("shard").applyInArrow(indexed_shard, "shard int, start int, size int, points binary, graph binary, ids array<array<long>>")
     index = stored(index, "vector-index")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +164,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     # queries in blocks, each against every shard
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
     gathered = asked.groupBy(block.alias("block")).agg(F.collect_list(F.struct("query_id", "embedding")).alias("queries"))
-    pairs = gathered.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).repartition(shards * blocks, "shard", "block").join(index, "shard")
+    pairs = gathered.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).repartition(shards, "shard").join(index.repartition(shards, "shard"), "shard")
     found = pairs.select("start", "size", "points", "graph", "ids", "queries").mapInArrow(searched, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
