@@ -27,10 +27,8 @@ BANDS, BAND_SAMPLES = 16, 4
 #: Shingles in fewer documents than this share all count as equally rare. So at most
 #: (shingles per document / share) of them have a weight of their own, whatever the corpus size.
 COMMON_SHARE = 0.01
-#: Buckets of up to so many texts are compared in all pairs; larger ones with a growing number of centres.
+#: Buckets of up to so many texts are compared in all pairs; larger ones with a central text first.
 SMALL_BUCKET = 6
-#: Further centres of each step.
-CENTRES = 8
 
 _rng = np.random.default_rng(20)
 #: Draws of the sampling scheme by 16 bits of a hash: two Gamma(2, 1) and a uniform variable.
@@ -192,21 +190,23 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     small = small.groupBy("bucket").agg(F.sort_array(F.collect_list("text_key")).alias("keys"))
     pairs = small.select("keys", F.explode("keys").alias("a")).select("a", F.explode("keys").alias("b")).where("a < b").distinct()
     links = tables.store(_similar(pairs, vectors, weights, similarity), "links-small")
-    found, step, tried, centres = [links], 0, 0, 1
+    found, step = [links], 0
     # texts that share most buckets are the most central ones
     degree = members.where(F.col("size") > SMALL_BUCKET).groupBy("text_key").agg(F.sum("size").alias("degree"))
     open_ = members.where(F.col("size") > SMALL_BUCKET).select("bucket", "text_key").join(degree, "text_key")
     while True:
-        # texts outside the main group of their bucket are compared with its most central texts, then with the next
-        # ones, until a step links nothing new. Comparing all pairs would grow with the square of the bucket
+        # a bucket's texts are compared with its most central one, then those outside its main group with the most
+        # central one of them, until a step links nothing new. All pairs would grow with the square of the bucket
         step += 1
         group = tables.store(connected_components(_union(found)), f"groups-{step}")
         placed = open_.join(group, open_["text_key"] == group["node"], "left").select("bucket", "text_key", "degree", F.coalesce("component", "text_key").alias("component"))
         main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
         open_ = tables.store(placed.join(main.where("groups > 1"), "bucket"), f"open-{step}")
         order = Window.partitionBy("bucket").orderBy(F.desc("degree"), "text_key")
-        centre = open_.select("bucket", F.col("text_key").alias("centre"), F.col("component").alias("centre_component"), F.row_number().over(order).alias("nth")).where(F.col("nth") <= centres)
-        pairs = open_.where("component <> main").join(centre.where(F.col("nth") > tried), "bucket").where("component <> centre_component")
+        outside = open_.where("component <> main")
+        centre = (open_ if step == 1 else outside).withColumn("nth", F.row_number().over(order)).where("nth = 1")
+        centre = centre.select("bucket", F.col("text_key").alias("centre"), F.col("component").alias("centre_component"))
+        pairs = outside.join(centre, "bucket").where("component <> centre_component")
         pairs = tables.store(pairs.select(F.least("text_key", "centre").alias("a"), F.greatest("text_key", "centre").alias("b")).distinct(), f"pairs-{step}")
         if pairs.isEmpty():
             break
@@ -215,8 +215,10 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
             break
         found.append(links)
         open_ = open_.select("bucket", "text_key", "degree")
-        tried, centres = centres, centres + CENTRES
 
+    # whatever the steps left apart
+    pairs = tables.store(_possible_pairs(open_, vectors, weights, similarity), "pairs-rest")
+    found.append(tables.store(_similar(pairs, vectors, weights, similarity), "links-rest"))
     links = _union(found).distinct()
     counts = links.union(links.select("b", "a")).groupBy(F.col("a").alias("text_key")).agg(F.count("*").alias("n_links"))
     groups = connected_components(links).withColumnsRenamed({"node": "text_key", "component": "group_key"})
@@ -249,6 +251,43 @@ def _vectors(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(listed, "text_key long, ids array<int>, counts array<int>").dropDuplicates(["text_key"])
 
 
+def _possible_pairs(texts: DataFrame, vectors: DataFrame, weights, similarity: float) -> DataFrame:
+    """Pairs a, b of ``texts`` that may be similar, each with a text outside the main group of its bucket.
+
+    Loses no similar pair of different groups. All texts list their shingles
+    in one order, those of the fewest texts first. Before the first shingle
+    that two texts share they share nothing, so the weight from there on bounds
+    their overlap. Texts outside a group mostly begin with many shingles of
+    their own, which leaves too little.
+    """
+    kinds = texts.groupBy("text_key").agg(F.first("component").alias("component"), F.bool_or(F.col("component") != F.col("main")).alias("outside"))
+
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, 256) for i in range(0, len(whole), 256)):
+                ids, counts = (batch.column(c).flatten().to_numpy().view(np.uint32) for c in ("ids", "counts"))
+                lengths = np.array([len(x) for x in batch.column("ids")])
+                text = np.repeat(np.arange(len(batch)), lengths)
+                values = weights.value.of(ids.astype(np.uint64), counts)
+                totals = np.bincount(text, values, len(batch))
+                columns = [batch.column(c).take(pa.array(text)) for c in ("text_key", "component", "outside")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids.view(np.int32)), pa.array(values), pa.array(totals[text])], names=["text_key", "component", "outside", "shingle", "weight", "total"])
+
+    rows = vectors.join(kinds, "text_key").mapInArrow(weighted, "text_key long, component long, outside boolean, shingle int, weight double, total double")
+    tables = RunTables(texts.sparkSession, "possible-pairs")
+    rows = tables.store(rows, "shingles")
+    rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    order = Window.partitionBy("text_key").orderBy("n", "shingle")
+    left = F.col("total") - F.sum("weight").over(order) + F.col("weight")
+    # the overlap of similar texts is at least this share of either's weight
+    rows = rows.withColumn("left", left).where((F.col("n") > 1) & (F.col("left") >= similarity * F.col("total") - 1e-6))
+    rows = tables.store(rows.select("shingle", "text_key", "component", "outside", "total", "left"), "beginnings")
+    other = rows.drop("outside").toDF("shingle", "other_key", "other_component", "other_total", "other_left")
+    enough = F.least("left", "other_left") >= similarity / (1 + similarity) * (F.col("total") + F.col("other_total")) - 1e-6
+    shared = rows.where("outside").join(other, (rows["shingle"] == other["shingle"]) & (F.col("component") != F.col("other_component")) & enough)
+    return shared.select(F.least("text_key", "other_key").alias("a"), F.greatest("text_key", "other_key").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, vectors: DataFrame, weights, similarity: float) -> DataFrame:
     """The pairs a, b whose texts are similar enough."""
 

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rosterlens.llm import archives, html_text, language_model, near_duplicates, packing, pieces, quality_rules, repeated_text, toxicity, vector_search
@@ -211,6 +212,28 @@ def test_near_duplicates_are_grouped(spark):
     assert {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5, 6: 5}
 
 
+def test_near_duplicate_links_equal_those_of_all_pairs(spark):
+    # made-up edits of two texts, many of them close to the least similarity
+    rng = random.Random(12)
+    texts = []
+    for seed, copies in ((13, 50), (14, 30)):
+        base = words(seed, 200, 5000)
+        for _ in range(copies):
+            edits = {rng.randrange(200) for _ in range(rng.randrange(8))}
+            texts.append(" ".join(f"new{rng.random()}" if i in edits else w for i, w in enumerate(base)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = near_duplicates.Weights(near_duplicates.common_shingles(docs, len(texts)), len(texts))
+    text, ids, counts, _ = near_duplicates.shingles(pa.array(texts))
+    vectors = [(ids[text == i], weights.of(ids[text == i], counts[text == i])) for i in range(len(texts))]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if near_duplicates.weighted_jaccard(vectors[a], vectors[b]) >= near_duplicates.SIMILARITY:
+            least, other = sorted((group[a], group[b]))
+            group = [least if g == other else g for g in group]
+    assert 2 < len(set(group)) < len(texts)
+    assert {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()} == dict(enumerate(group))
+
+
 def test_language_model_prefers_the_language_it_learned(spark):
     rng = random.Random(10)
     rows = [(i, " ".join(words(i, 80, 60))) for i in range(300)] + [(1000 + i, "".join(rng.choice("qzxjkv0123 ") for _ in range(300))) for i in range(5)]
