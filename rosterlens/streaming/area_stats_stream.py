@@ -1,30 +1,29 @@
 """Area counts kept current while roster rows arrive as a stream.
 
 Rows of a month may arrive in several micro-batches and out of month order.
-The stream keeps, as its state, the winning membership per (month, e-mail)
-among the active rows seen so far, in a month-partitioned table under the
-stream's checkpoint folder. Each batch merges its active rows into the state
-of the months it touches, keeps the top row per (month, e-mail) again, and
-replaces those months of the state and of the area counts. Taking the top
-row is idempotent, so a replayed batch changes nothing, and batch boundaries
-do not change the final counts.
+As its state, the stream stores the winning membership per (month, e-mail)
+among the active rows of each batch, in a folder per batch under the stream's
+checkpoint folder. The counts of the months that a batch touches are made
+anew from the winners of all batches so far. Stored batches are never
+rewritten, so a stop can only damage the folder of the batch it interrupts,
+and the replay of that batch replaces it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens import schemas
-from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.operators.labels import attach_labels, with_first_name
 from rosterlens.operators.roster import active_at_snapshot, keep_first_per_email
 from rosterlens.plans.roster import area_stats_of
 from rosterlens.warehouse import Warehouse
 
 _STATE_COLUMNS = ["month", "email", "area", "team", "person_id", "roles", "given_names", "member_type"]
-_STATE_SCHEMA = schemas.struct_of(*[(c, schemas.ROSTER[c].dataType) for c in _STATE_COLUMNS])
+_STATE_SCHEMA = schemas.struct_of(*[(c, schemas.ROSTER[c].dataType) for c in _STATE_COLUMNS], ("batch", T.LongType()))
 
 
 def start_area_stats_stream(
@@ -38,28 +37,19 @@ def start_area_stats_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream of roster files in ``landing``; counts go to ``output``'s area_stats."""
-    state_path = f"{checkpoint.rstrip('/')}/state/best_membership"
-
-    def state_exists() -> bool:
-        try:
-            spark.read.schema(_STATE_SCHEMA).parquet(state_path)
-        except AnalysisException:
-            return False
-        return True
+    state_path = f"{checkpoint.rstrip('/')}/state/batch_winners"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        candidates = active_at_snapshot(batch).select(_STATE_COLUMNS)
-        touched = candidates.select("month").distinct()
-        if state_exists():
-            previous = spark.read.schema(_STATE_SCHEMA).parquet(state_path).select(_STATE_COLUMNS)
-            previous = previous.join(broadcast_if_small(touched), "month", "left_semi")
-            candidates = candidates.unionByName(previous)
-        merged = keep_first_per_email(candidates).checkpoint()
-        if merged.limit(1).count() == 0:
+        winners = keep_first_per_email(active_at_snapshot(batch).select(_STATE_COLUMNS))
+        writer = winners.write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{state_path}/batch={batch_id}")
+        stored = spark.read.schema(_STATE_SCHEMA).parquet(state_path)
+        touched = [r["month"] for r in stored.where(F.col("batch") == batch_id).select("month").distinct().collect()]
+        if not touched:
             return
-        merged.write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(state_path)
-        people = attach_labels(with_first_name(merged), lexicon, overrides)
-        output.replace_months(area_stats_of(people), "area_stats")
+        seen = stored.where((F.col("batch") <= batch_id) & F.col("month").isin(touched)).select(_STATE_COLUMNS)
+        people = attach_labels(with_first_name(keep_first_per_email(seen)), lexicon, overrides)
+        output.replace_months(area_stats_of(people), "area_stats", touched)
 
     stream = spark.readStream.schema(schemas.ROSTER)
     if max_files_per_trigger:

@@ -4,6 +4,7 @@ import time
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rosterlens.operators.ingest import utc_month
@@ -99,6 +100,31 @@ def test_area_stats_stream_matches_batch(spark, sf0001, tmp_path, lookups):
     assert rows(out.read("area_stats")) == rows(want)
 
 
+def test_area_stats_stream_survives_a_stop_while_storing(spark, sf0001, tmp_path, lookups, monkeypatch):
+    roster = read_table(spark, sf0001, "roster")
+    landing, checkpoint = str(tmp_path / "roster_pieces"), tmp_path / "ckpt"
+    roster.repartition(4).write.parquet(landing)
+    out = Warehouse(spark, str(tmp_path / "out"))
+    start = lambda: start_area_stats_stream(spark, landing, str(checkpoint), out, *lookups, max_files_per_trigger=1)
+    replace, calls = Warehouse.replace_months, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            # half of the batch's state is lost
+            for part in sorted((checkpoint / "state/batch_winners/batch=2").glob("month=*/*.parquet"))[::2]:
+                part.unlink()
+            raise RuntimeError("stopped")
+        return replace(*args)
+
+    monkeypatch.setattr(Warehouse, "replace_months", stopping)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    assert len(calls) == 5
+    assert rows(out.read("area_stats")) == rows(area_stats_of(build_people(RosterInputs(roster, *lookups))))
+
+
 def test_pending_month_refresh_equals_full_rebuild(spark, sf0001, tmp_path, lookups):
     roster = read_table(spark, sf0001, "roster")
     months = sorted(r.month for r in roster.select("month").distinct().collect())
