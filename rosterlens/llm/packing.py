@@ -185,7 +185,7 @@ def token_pieces(docs: DataFrame, vocabularies: str | None = None, tokens: int =
     folder = vocabulary_folder(vocabularies)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_vocabulary(folder).encode_ordinary
+        encode = byte_vocabulary(folder).encode
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):

@@ -31,6 +31,11 @@ SYMBOL = re.compile(r"[#*$%&|<>]")
 OTHER_SCRIPT = re.compile("[\u0250-\u1dff\u2c00-\U0010ffff]+")
 #: How the byte-level vocabulary cuts a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The text that stands for a single id of its own.
+END_MARK = "<|endoftext|>"
+#: White-space characters in a row that the fast encoder is not given.
+LONG_SPACE = 100_000
+LONG_SPACE_RUN = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -60,14 +65,33 @@ SCRIPT_BANDS = {
 }
 
 
-@functools.cache
-def byte_vocabulary(folder: str):
-    """The byte-level encoder of ``byte_bpe_50k.tiktoken``."""
-    import tiktoken
+class ByteVocabulary:
+    """Ids of the byte-level vocabulary ``byte_bpe_50k`` in ``folder``.
+
+    A fast encoder takes most texts. It does not know the mark that ends a
+    text, and fails on runs of about a million white-space characters; the
+    vocabulary's own, slower encoder takes the texts with either.
+    """
+
+    def __init__(self, folder: str) -> None:
+        import tiktoken
+        from tokenizers import Tokenizer
 
-    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.full = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+
+    def encode(self, text: str) -> list[int]:
+        if END_MARK in text or len(text) >= LONG_SPACE and LONG_SPACE_RUN.search(text):
+            return self.full.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
+@functools.cache
+def byte_vocabulary(folder: str) -> ByteVocabulary:
+    """The encoder of a folder, loaded once per process."""
+    return ByteVocabulary(folder)
 
 
 @functools.cache
@@ -82,7 +106,7 @@ def spelled_characters(folder: str) -> frozenset:
 
 def fertility(text: str, folder: str) -> tuple[float, float, float, int]:
     """Characters per token, raw-byte share, token entropy in bits, and tokens of a text."""
-    ids = np.asarray(byte_vocabulary(folder).encode_ordinary(text), np.int64)
+    ids = np.asarray(byte_vocabulary(folder).encode(text), np.int64)
     if not len(ids):
         return 0.0, 0.0, 0.0, 0
     counts = np.unique(ids, return_counts=True)[1]

@@ -77,6 +77,16 @@ def test_quality_measures_by_hand():
     assert quality_rules.repetition("") == (0, 0, 0, 0)
 
 
+@pytest.mark.parametrize("text", ["One text.<|endoftext|>Another", " " * 1_000_000, "a" + "\n" * 1_000_000 + "b"], ids=["mark", "spaces", "lines"])
+def test_ids_are_those_of_the_vocabulary(text):
+    # made-up texts with the end mark written out, or with very long gaps
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert quality_rules.byte_vocabulary(folder).encode(text) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     prose = (
         "The committee met on Tuesday to discuss the new library, which many people in the town had asked for. "
