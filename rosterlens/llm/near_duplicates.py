@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.byte_hashes import LOWER, PrefixHashes, Words, mixed, text_bytes
@@ -166,8 +166,18 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     to. Texts with the same words in the same order are one text; so are all
     texts without words. Null texts have no words.
     """
+    return _placed(docs, similarity).select("doc_id", "group_id", "n_links")
+
+
+def _row_key() -> Column:
+    """Tells rows apart whose ids are missing or shared; rows with the same id and text are one."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _placed(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``duplicate_groups`` with row, the key of each row, and kept, the key of the row that stands for its group."""
     tables = RunTables(docs.sparkSession, "near-duplicates")
-    rows = docs.select("doc_id", "text")
+    rows = docs.select("doc_id", "text", _row_key().alias("row"))
     documents = rows.count()
     weights = docs.sparkSession.sparkContext.broadcast(Weights(common_shingles(rows, documents), documents))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -177,14 +187,14 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
             text, ids, counts, keys = shingles(batch.column("text"))
             bands = sample_bands(text, ids, weights.value.of(ids, counts), weights.value.rare, len(batch)).view(np.int64)
             ends = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))], names=["doc_id", "text_key", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(keys), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))], names=["doc_id", "row", "text_key", "bands"])
 
-    signatures = tables.store(rows.mapInArrow(signed, f"doc_id {kind}, text_key long, bands array<long>"), "signatures")
-    texts = signatures.where("text_key <> 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    members = tables.store(texts.select("text_key", "doc_id", F.posexplode("bands").alias("band", "value")).select("text_key", "doc_id", F.xxhash64("band", "value").alias("bucket")), "members")
+    signatures = tables.store(rows.mapInArrow(signed, f"doc_id {kind}, row long, text_key long, bands array<long>"), "signatures")
+    texts = signatures.where("text_key <> 0").groupBy("text_key").agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
+    members = tables.store(texts.select("text_key", "row", F.posexplode("bands").alias("band", "value")).select("text_key", "row", F.xxhash64("band", "value").alias("bucket")), "members")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = tables.store(members.join(sizes, "bucket"), "shared-buckets")
-    vectors = tables.store(_vectors(rows, members.select("text_key", "doc_id").distinct()), "vectors")
+    vectors = tables.store(_vectors(rows, members.select("text_key", "row").distinct()), "vectors")
 
     small = members.where(F.col("size") <= SMALL_BUCKET)
     small = small.groupBy("bucket").agg(F.sort_array(F.collect_list("text_key")).alias("keys"))
@@ -222,10 +232,11 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     links = _union(found).distinct()
     counts = links.union(links.select("b", "a")).groupBy(F.col("a").alias("text_key")).agg(F.count("*").alias("n_links"))
     groups = connected_components(links).withColumnsRenamed({"node": "text_key", "component": "group_key"})
-    placed = signatures.select("doc_id", "text_key").join(groups, "text_key", "left").withColumn("group_key", F.coalesce("group_key", "text_key"))
+    placed = signatures.select("doc_id", "row", "text_key").join(groups, "text_key", "left").withColumn("group_key", F.coalesce("group_key", "text_key"))
     placed = placed.join(counts, "text_key", "left")
-    names = placed.groupBy("group_key").agg(F.min("doc_id").alias("group_id"))
-    return placed.join(names, "group_key").select("doc_id", "group_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    names = placed.groupBy("group_key").agg(F.min("doc_id").alias("group_id"), F.min_by("row", first).alias("kept"))
+    return placed.join(names, "group_key").select("doc_id", "row", "group_id", "kept", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -246,8 +257,7 @@ def _vectors(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             right = pa.array(keys == batch.column("text_key").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(keys), *lists], names=["text_key", "ids", "counts"]).filter(right)
 
-    wanted = wanted.withColumnRenamed("doc_id", "_id")
-    found = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["_id"])).select("text", "text_key")
+    found = rows.join(wanted, "row").select("text", "text_key")
     return found.mapInArrow(listed, "text_key long, ids array<int>, counts array<int>").dropDuplicates(["text_key"])
 
 
@@ -307,10 +317,13 @@ def _similar(pairs: DataFrame, vectors: DataFrame, weights, similarity: float) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the least doc_id. Rows repeated whole are dropped too."""
-    groups = duplicate_groups(docs)
-    kept = groups.where("doc_id <=> group_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: that with the least doc_id, or one without if none has any.
+
+    Rows with the same id and text are one document.
+    """
+    kept = _placed(docs).where("row = kept").select(F.col("row").alias("_row")).distinct()
+    found = docs.withColumn("_row", _row_key()).join(kept, "_row", "left_semi")
+    return found.dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

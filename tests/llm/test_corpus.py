@@ -222,6 +222,16 @@ def test_near_duplicates_are_grouped(spark):
     assert {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5, 6: 5}
 
 
+def test_different_texts_without_an_id_or_with_one_id_are_kept(spark):
+    texts = [" ".join(words(seed, 60, 5000)) for seed in range(20, 26)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4]), (None, None), (7, texts[5])]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, more string")
+    got = near_duplicates.drop_near_duplicates(spark, docs, "").collect()
+    assert collections.Counter((r.doc_id, r.text) for r in got) == collections.Counter(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (None, None), (7, texts[5])]
+    )
+
+
 def test_near_duplicate_links_equal_those_of_all_pairs(spark):
     # made-up edits of two texts, many of them close to the least similarity
     rng = random.Random(12)
