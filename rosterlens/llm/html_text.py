@@ -4,7 +4,10 @@ Every block element gets a density: characters outside links per block tag.
 The block whose children's densities add up highest holds the article; it is
 widened to the enclosing ``article`` or ``main`` element, or else to
 ancestors as long as they stay about as dense, never below the density of
-the whole body.
+the whole body; dense blocks beside it belong to the article too.
+
+Forms and blocks named like page furniture are left out, unless they wrap the
+article.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never article text.
 DROPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe math menu nav noscript object script "
+    "aside button canvas datalist dialog footer head iframe math menu nav noscript object script "
     "select style svg template textarea title".split()
 )
 #: Words in a class or id that mark a block as not part of the article.
@@ -37,6 +40,8 @@ NOISE_WORDS = frozenset(
     "cookies disqus footer gdpr login menu nav navbar navigation newsletter notice popup promo related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Share of the text around it from which a form or a block with a noise word is a wrapper and stays.
+WRAPPER_SHARE = 2 / 3
 #: Elements that a start tag of the key ends when they are still open.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Implied ends don't reach beyond these.
@@ -45,12 +50,17 @@ WORD = re.compile(r"[a-z]+")
 
 
 class _Page(HTMLParser):
-    """Blocks in page order with their text, without dropped elements."""
+    """Blocks in page order with their text, without dropped elements.
+
+    Doubtful elements are blocks too; ``settle`` drops those that don't wrap the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.first, self.last = ["html"], [-1], [0], [0]
         self.chars, self.links = [0], [0]
+        self.doubtful: list[int] = []
+        self.gone: set[int] = set()
         self.events: list[str | None] = []  # text, or None at the border of a block
         self.open: list[tuple[str, int]] = [("html", 0)]  # tag and its block, -1 inside dropped elements
         self.in_link = 0
@@ -71,8 +81,10 @@ class _Page(HTMLParser):
         if block >= 0 and self._dropped(tag, attrs):
             block = -1
             self.events.append(None if tag in BLOCKS else " ")
-        elif block >= 0 and tag in BLOCKS and tag not in ("html", "body"):
-            self.events.append(None)
+        elif block >= 0 and tag not in ("html", "body") and ((doubtful := self._doubtful(tag, attrs)) or tag in BLOCKS):
+            if doubtful:
+                self.doubtful.append(len(self.tags))
+            self.events.append(None if tag in BLOCKS else " ")
             self.tags.append(tag)
             self.parents.append(block)
             self.first.append(len(self.events))
@@ -84,15 +96,48 @@ class _Page(HTMLParser):
         self.open.append((tag, block))
 
     def _dropped(self, tag: str, attrs: list) -> bool:
-        if tag in DROPPED:
+        return tag in DROPPED or tag == "header" and not self._inside()
+
+    def _inside(self) -> bool:
+        return any(t in ("article", "main") for t, _ in self.open)
+
+    def _doubtful(self, tag: str, attrs: list) -> bool:
+        if tag == "form":
             return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        inside = any(t in ("article", "main") for t, _ in self.open)
-        if tag == "header":
-            return not inside
+        if tag in ("article", "main", "header"):
+            return tag == "header" and self._named(attrs)
+        return self._named(attrs)
+
+    def _named(self, attrs: list) -> bool:
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        return bool(named) and (not NOISE_WORDS.isdisjoint(WORD.findall(named)) or "header" in named.split() and not inside)
+        return bool(named) and (not NOISE_WORDS.isdisjoint(WORD.findall(named)) or "header" in named.split() and not self._inside())
+
+    def settle(self) -> None:
+        """End open blocks and drop the doubtful ones, unless they hold the only articles or most of the text around them."""
+        for _, block in self.open:
+            if block >= 0 and not self.last[block]:
+                self.last[block] = len(self.events)
+        if not self.doubtful:
+            return
+        n = len(self.tags)
+        plain = [c - k for c, k in zip(self.chars, self.links, strict=True)]
+        articles, mains = ([int(t == kind) for t in self.tags] for kind in ("article", "main"))
+        end = list(range(1, n + 1))
+        for i in range(n - 1, 0, -1):  # children follow their parents
+            up = self.parents[i]
+            for sums in (plain, articles, mains):
+                sums[up] += sums[i]
+            end[up] = max(end[up], end[i])
+        for i in self.doubtful:
+            if i in self.gone or mains[i] or articles[i] and articles[i] == articles[0]:
+                continue
+            around = self.parents[i]
+            while around > 0 and self.tags[around] not in ("article", "main"):
+                around = self.parents[around]
+            marked_elsewhere = around == 0 and articles[0] + mains[0] > 0
+            if marked_elsewhere or plain[i] < WRAPPER_SHARE * plain[around] or not plain[i]:
+                self.gone.update(range(i, end[i]))
+                self.events[self.first[i] : self.last[i]] = [""] * (self.last[i] - self.first[i])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID and tag not in ("html", "body"):
@@ -111,7 +156,7 @@ class _Page(HTMLParser):
             self.in_link -= name == "a"
             if block >= 0 and block != self.open[-1][1]:
                 self.last[block] = len(self.events)
-                self.events.append(None)
+                self.events.append(None if name in BLOCKS else " ")
 
     def handle_data(self, data: str) -> None:
         block = self.open[-1][1]
@@ -122,29 +167,31 @@ class _Page(HTMLParser):
             self.links[block] += size if self.in_link else 0
 
 
-def _article(page: _Page) -> int:
-    """The block that holds the article."""
+def _article(page: _Page) -> list[int]:
+    """The blocks that hold the article, in page order."""
     n = len(page.tags)
-    own = [c - k for c, k in zip(page.chars, page.links, strict=True)]
-    plain, tags, sums = own[:], [1] * n, [float(x) for x in own]
+    own = [0 if i in page.gone else page.chars[i] - page.links[i] for i in range(n)]
+    plain, tags, sums = own[:], [int(i not in page.gone) for i in range(n)], [float(x) for x in own]
     for i in range(n - 1, 0, -1):  # children follow their parents
         up = page.parents[i]
         plain[up] += plain[i]
         tags[up] += tags[i]
-        sums[up] += plain[i] / tags[i]
-    density = [c / t for c, t in zip(plain, tags, strict=True)]
+        sums[up] += plain[i] / max(tags[i], 1)
+    density = [c / max(t, 1) for c, t in zip(plain, tags, strict=True)]
     best = max(range(n), key=lambda i: (sums[i], -i))
     path = [best]
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
     for i in reversed(path):
         if page.tags[i] in ("article", "main"):
-            return i
+            return [i]
     for i in path[1:-1]:
         if density[i] < max(density[0], density[best] / 2):
             break
         best = i
-    return best
+    above = set(path[path.index(best) + 1 :])
+    beside = [i for i in range(1, n) if page.parents[i] in above and i not in path and plain[i] and density[i] >= density[best] / 2]
+    return sorted([best, *beside])
 
 
 def main_text(html: str | None) -> str:
@@ -158,12 +205,9 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    for _, block in page.open:
-        if block >= 0 and not page.last[block]:
-            page.last[block] = len(page.events)
-    best = _article(page)
+    page.settle()
     lines, line = [], []
-    for event in [*page.events[page.first[best] : page.last[best]], None]:
+    for event in (e for i in _article(page) for e in [*page.events[page.first[i] : page.last[i]], None]):
         if event is not None:
             line.append(event)
         elif line:

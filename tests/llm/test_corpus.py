@@ -50,6 +50,26 @@ def test_page_without_marks_loses_its_link_list():
     assert html_text.main_text(page) == "\n".join([text.strip()] * 2)
 
 
+PARAGRAPHS = [f"Paragraph {i} of the article, with many words in it. " * 4 for i in range(6)]
+BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='content has-sidebar'><article>{BODY}</article><div class=sidebar><p>Other news</p></div></div>",
+        f"<form action=/><nav><a href=/>Home</a></nav><div>{BODY}</div><form>Search</form></form>",
+        f"<article><div class='share-wrapper'>{BODY}</div><div class=related><article>A teaser</article></div></article>",
+        f"<div class=nav-layout>{BODY}</div><div id=comments><p>First!</p></div>",
+        f"<article>{BODY}</article><div id=comments>{'<p>A long remark of a reader.</p>' * 99}</div>",
+        f"<div>{''.join(f'<p>{p}</p>' for p in PARAGRAPHS[:3])}</div><ul><li><a href=a>A link</a></ul><div>{''.join(f'<p>{p}</p>' for p in PARAGRAPHS[3:])}</div>",
+    ],
+    ids=["sidebar layout", "page in a form", "named inside", "named without marks", "long comments", "two blocks"],
+)
+def test_page_layouts_keep_the_whole_article(page):
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == "\n".join(p.strip() for p in PARAGRAPHS)
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "u1", "<p>é</p>"), (2, "u2", "<p>é</p>"), (3, None, None), (4, "u4", ""), (5, "u\r\n5", "z" * 300_000), (None, None, "<p>é</p>")]
     rows += [(i, f"u{i}", f"<p>{' '.join(words(i, 50))}</p>") for i in range(10, 200)]
