@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from rosterlens.session import RunTables
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair at the least similarity agrees in one of these bands with a probability of 0.9998.
 BANDS, BAND_SAMPLES = 16, 4
-#: Shingles in fewer documents than this share all count as equally rare. So at most
-#: (shingles per document / share) of them have a weight of their own, whatever the corpus size.
+#: The frequencies of shingles in at least this share of the documents are sent to every task, those of
+#: others joined. So at most (shingles per document / share) are sent, whatever the corpus size.
 COMMON_SHARE = 0.01
 #: Buckets of up to so many texts are compared in all pairs; larger ones with a central text first.
 SMALL_BUCKET = 6
@@ -64,12 +65,12 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 class Weights:
-    """TF-IDF weights; ``common`` holds shingles with their own document frequency."""
+    """TF-IDF weights from the document frequencies of shingles; those not in ``common`` count as in one document."""
 
     def __init__(self, common: dict[int, int], documents: int) -> None:
         self.ids = np.array(sorted(common), np.uint64)
         self.values = np.log1p(documents / np.array([common[i] for i in sorted(common)], float))
-        self.rare = float(np.log1p(1 / COMMON_SHARE))
+        self.rare = float(np.log1p(max(documents, 1)))
 
     def of(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = np.full(len(ids), self.rare)
@@ -115,47 +116,65 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-def common_shingles(docs: DataFrame, documents: int) -> dict[int, int]:
-    """Document frequencies of the shingles in at least ``COMMON_SHARE`` of the documents.
+def listed_shingles(rows: DataFrame) -> DataFrame:
+    """``rows`` with text_key, ids and counts, the hash of the text's words and its shingles, in place of the text."""
+    kept = [c for c in rows.columns if c != "text"]
+    schema = rows.select(*kept).selectExpr("*", "0L AS text_key", "array(0) AS ids", "array(0) AS counts").schema
 
-    Such a shingle has that share in at least one part of the corpus, so the
-    first pass lists those of each part and the second counts only them.
-    """
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, parts = 0, []
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            seen += len(batch)
-            parts.append(np.unique(shingles(batch.column("text"))[1], return_counts=True))
-            if len(parts) >= 8:
-                parts = [_summed(parts)]
-        ids, counts = _summed(parts)
-        yield pa.RecordBatch.from_pydict({"shingle": pa.array(ids[counts >= COMMON_SHARE * seen].astype(np.int64))})
+            text, ids, counts, keys = shingles(batch.column("text"))
+            ends = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.uint32).view(np.int32))) for x in (ids, counts)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(keys), *lists], names=[*kept, "text_key", "ids", "counts"])
+
+    return rows.mapInArrow(listed, schema)
+
 
-    listed = docs.select("text").mapInArrow(candidates, "shingle long").distinct().toPandas()["shingle"].to_numpy(np.uint64)
-    sent = docs.sparkSession.sparkContext.broadcast(np.sort(listed))
+def document_frequencies(texts: DataFrame) -> DataFrame:
+    """shingle, n: in how many of ``texts`` each shingle of their ``ids`` occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(sent.value) + 1, np.int64)
-        for batch in slices(batches, "text"):
-            ids = shingles(batch.column("text"))[1]
-            place = np.searchsorted(sent.value, ids)
-            place[place < len(sent.value)] = np.where(sent.value[place[place < len(sent.value)]] == ids[place < len(sent.value)], place[place < len(sent.value)], len(sent.value))
-            counts += np.bincount(place, minlength=len(counts))
-        there = np.flatnonzero(counts[:-1])
-        yield pa.RecordBatch.from_pydict({"shingle": pa.array(sent.value[there].astype(np.int64)), "n": pa.array(counts[there])})
+        for batch in batches:
+            ids, counts = np.unique(batch.column("ids").flatten().to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"shingle": pa.array(ids, pa.int32()), "n": pa.array(counts, pa.int64())})
+
+    return texts.select("ids").mapInArrow(count, "shingle int, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+
 
-    if not len(listed):
-        return {}
-    found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return {r["shingle"]: r["n"] for r in found.where(F.col("n") >= COMMON_SHARE * documents).collect()}
+def _weighted_texts(texts: DataFrame, tables: RunTables) -> DataFrame:
+    """text_key, ids, weights, bands: the shingles of each different text with their TF-IDF weights, and its samples."""
+    documents = texts.count()
+    frequencies = tables.store(document_frequencies(texts).where("n > 1"), "frequencies")
+    common = F.col("n") >= COMMON_SHARE * documents
+    sent = frequencies.where(common)
+    weights = texts.sparkSession.sparkContext.broadcast(Weights({r["shingle"] & 0xFFFFFFFF: r["n"] for r in sent.collect()}, documents))
+    different = tables.store(texts.where("text_key <> 0").select("text_key", "ids", "counts").dropDuplicates(["text_key"]), "different-texts")
+    joined = different.select("text_key", F.explode("ids").alias("shingle")).join(F.broadcast(sent.select("shingle")), "shingle", "left_anti")
+    joined = joined.join(frequencies.where(~common), "shingle").groupBy("text_key").agg(F.collect_list(F.struct("shingle", "n")).alias("found"))
+    joined = different.join(joined, "text_key", "left").select("text_key", "ids", "counts", F.col("found.shingle").alias("shared"), F.col("found.n").alias("n"))
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, 256) for i in range(0, len(whole), 256)):
+                text, other = (_numbers(batch.column(c)) for c in ("ids", "shared"))
+                ids, counts, shared = (batch.column(c).flatten().to_numpy().view(np.uint32).astype(np.uint64) for c in ("ids", "counts", "shared"))
+                values = weights.value.of(ids, counts)
+                place = np.searchsorted(text << np.uint64(32) | ids, other << np.uint64(32) | shared)
+                values[place] = np.log1p(documents / batch.column("n").flatten().to_numpy()) * counts[place]
+                bands = sample_bands(text.astype(np.int64), ids, values, weights.value.rare, len(batch)).view(np.int64)
+                ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+                lists = [(ends, ids.astype(np.uint32).view(np.int32)), (ends, values), (np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())]
+                columns = [pa.ListArray.from_arrays(pa.array(e), pa.array(x)) for e, x in lists]
+                yield pa.RecordBatch.from_arrays([batch.column("text_key"), *columns], names=["text_key", "ids", "weights", "bands"])
 
+    return joined.mapInArrow(signed, "text_key long, ids array<int>, weights array<double>, bands array<long>")
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    ids, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return ids, np.bincount(where, np.concatenate([p[1] for p in parts]), len(ids)).astype(np.int64)
+
+def _numbers(lists: pa.ListArray) -> np.ndarray:
+    """For each value in ``lists`` the number of its list."""
+    lengths = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists), dtype=np.uint64), lengths)
 
 
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -178,28 +197,17 @@ def _placed(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``duplicate_groups`` with row, the key of each row, and kept, the key of the row that stands for its group."""
     tables = RunTables(docs.sparkSession, "near-duplicates")
     rows = docs.select("doc_id", "text", _row_key().alias("row"))
-    documents = rows.count()
-    weights = docs.sparkSession.sparkContext.broadcast(Weights(common_shingles(rows, documents), documents))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            text, ids, counts, keys = shingles(batch.column("text"))
-            bands = sample_bands(text, ids, weights.value.of(ids, counts), weights.value.rare, len(batch)).view(np.int64)
-            ends = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(keys), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))], names=["doc_id", "row", "text_key", "bands"])
-
-    signatures = tables.store(rows.mapInArrow(signed, f"doc_id {kind}, row long, text_key long, bands array<long>"), "signatures")
-    texts = signatures.where("text_key <> 0").groupBy("text_key").agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
-    members = tables.store(texts.select("text_key", "row", F.posexplode("bands").alias("band", "value")).select("text_key", "row", F.xxhash64("band", "value").alias("bucket")), "members")
+    signatures = tables.store(listed_shingles(rows), "shingles")
+    texts = tables.store(_weighted_texts(signatures, tables), "weighted-texts")
+    members = tables.store(texts.select("text_key", F.posexplode("bands").alias("band", "value")).select("text_key", F.xxhash64("band", "value").alias("bucket")), "members")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = tables.store(members.join(sizes, "bucket"), "shared-buckets")
-    vectors = tables.store(_vectors(rows, members.select("text_key", "row").distinct()), "vectors")
+    vectors = tables.store(texts.select("text_key", "ids", "weights").join(members.select("text_key").distinct(), "text_key", "left_semi"), "vectors")
 
     small = members.where(F.col("size") <= SMALL_BUCKET)
     small = small.groupBy("bucket").agg(F.sort_array(F.collect_list("text_key")).alias("keys"))
     pairs = small.select("keys", F.explode("keys").alias("a")).select("a", F.explode("keys").alias("b")).where("a < b").distinct()
-    links = tables.store(_similar(pairs, vectors, weights, similarity), "links-small")
+    links = tables.store(_similar(pairs, vectors, similarity), "links-small")
     found, step = [links], 0
     # texts that share most buckets are the most central ones
     degree = members.where(F.col("size") > SMALL_BUCKET).groupBy("text_key").agg(F.sum("size").alias("degree"))
@@ -220,15 +228,15 @@ def _placed(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         pairs = tables.store(pairs.select(F.least("text_key", "centre").alias("a"), F.greatest("text_key", "centre").alias("b")).distinct(), f"pairs-{step}")
         if pairs.isEmpty():
             break
-        links = tables.store(_similar(pairs, vectors, weights, similarity), f"links-{step}")
+        links = tables.store(_similar(pairs, vectors, similarity), f"links-{step}")
         if step > 1 and links.isEmpty():
             break
         found.append(links)
         open_ = open_.select("bucket", "text_key", "degree")
 
     # whatever the steps left apart
-    pairs = tables.store(_possible_pairs(open_, vectors, weights, similarity), "pairs-rest")
-    found.append(tables.store(_similar(pairs, vectors, weights, similarity), "links-rest"))
+    pairs = tables.store(_possible_pairs(open_, vectors, similarity), "pairs-rest")
+    found.append(tables.store(_similar(pairs, vectors, similarity), "links-rest"))
     links = _union(found).distinct()
     counts = links.union(links.select("b", "a")).groupBy(F.col("a").alias("text_key")).agg(F.count("*").alias("n_links"))
     groups = connected_components(links).withColumnsRenamed({"node": "text_key", "component": "group_key"})
@@ -246,22 +254,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _vectors(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """text_key, ids, counts: the shingles of the wanted texts."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            text, ids, counts, keys = shingles(batch.column("text"))
-            ends = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.uint32).view(np.int32))) for x in (ids, counts)]
-            right = pa.array(keys == batch.column("text_key").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *lists], names=["text_key", "ids", "counts"]).filter(right)
-
-    found = rows.join(wanted, "row").select("text", "text_key")
-    return found.mapInArrow(listed, "text_key long, ids array<int>, counts array<int>").dropDuplicates(["text_key"])
-
-
-def _possible_pairs(texts: DataFrame, vectors: DataFrame, weights, similarity: float) -> DataFrame:
+def _possible_pairs(texts: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame:
     """Pairs a, b of ``texts`` that may be similar, each with a text outside the main group of its bucket.
 
     Loses no similar pair of different groups. All texts list their shingles
@@ -275,13 +268,11 @@ def _possible_pairs(texts: DataFrame, vectors: DataFrame, weights, similarity: f
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 256) for i in range(0, len(whole), 256)):
-                ids, counts = (batch.column(c).flatten().to_numpy().view(np.uint32) for c in ("ids", "counts"))
-                lengths = np.array([len(x) for x in batch.column("ids")])
-                text = np.repeat(np.arange(len(batch)), lengths)
-                values = weights.value.of(ids.astype(np.uint64), counts)
+                ids, values = (batch.column(c).flatten().to_numpy() for c in ("ids", "weights"))
+                text = _numbers(batch.column("ids")).astype(np.int64)
                 totals = np.bincount(text, values, len(batch))
                 columns = [batch.column(c).take(pa.array(text)) for c in ("text_key", "component", "outside")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids.view(np.int32)), pa.array(values), pa.array(totals[text])], names=["text_key", "component", "outside", "shingle", "weight", "total"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids), pa.array(values), pa.array(totals[text])], names=["text_key", "component", "outside", "shingle", "weight", "total"])
 
     rows = vectors.join(kinds, "text_key").mapInArrow(weighted, "text_key long, component long, outside boolean, shingle int, weight double, total double")
     tables = RunTables(texts.sparkSession, "possible-pairs")
@@ -298,22 +289,21 @@ def _possible_pairs(texts: DataFrame, vectors: DataFrame, weights, similarity: f
     return shared.select(F.least("text_key", "other_key").alias("a"), F.greatest("text_key", "other_key").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, vectors: DataFrame, weights, similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame:
     """The pairs a, b whose texts are similar enough."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(c) for c in ("ids", "counts", "other_ids", "other_counts")]
+            columns = [batch.column(c) for c in ("ids", "weights", "other_ids", "other_weights")]
             alike = []
             for row in zip(*columns, strict=True):
-                ids, counts, other_ids, other_counts = (x.values.to_numpy().view(np.uint32) for x in row)
-                first, second = ((i.astype(np.uint64), weights.value.of(i.astype(np.uint64), c)) for i, c in ((ids, counts), (other_ids, other_counts)))
-                alike.append(weighted_jaccard(first, second) >= similarity)
+                ids, values, other_ids, other_values = (x.values.to_numpy() for x in row)
+                alike.append(weighted_jaccard((ids.view(np.uint32), values), (other_ids.view(np.uint32), other_values)) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     first = vectors.withColumnRenamed("text_key", "a")
-    second = vectors.toDF("b", "other_ids", "other_counts")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "ids", "counts", "other_ids", "other_counts").mapInArrow(compared, "a long, b long")
+    second = vectors.toDF("b", "other_ids", "other_weights")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "ids", "weights", "other_ids", "other_weights").mapInArrow(compared, "a long, b long")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
