@@ -178,14 +178,15 @@ def _numbers(lists: pa.ListArray) -> np.ndarray:
 
 
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id, group_id, n_links: the near-duplicate group of each row of ``docs``.
+    """doc_id, group_id, n_joining_links: the near-duplicate group of each row of ``docs``.
 
     ``group_id`` is the least doc_id of the group, null if none has one.
-    ``n_links`` counts the different texts that this text was found similar
-    to. Texts with the same words in the same order are one text; so are all
+    ``n_joining_links`` counts the links of this text that were used to form
+    the group. In large groups few pairs are compared, so it is not the number
+    of similar texts. Texts with the same words in the same order are one text; so are all
     texts without words. Null texts have no words.
     """
-    return _placed(docs, similarity).select("doc_id", "group_id", "n_links")
+    return _placed(docs, similarity).select("doc_id", "group_id", "n_joining_links")
 
 
 def _row_key() -> Column:
@@ -238,13 +239,13 @@ def _placed(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     pairs = tables.store(_possible_pairs(open_, vectors, similarity), "pairs-rest")
     found.append(tables.store(_similar(pairs, vectors, similarity), "links-rest"))
     links = _union(found).distinct()
-    counts = links.union(links.select("b", "a")).groupBy(F.col("a").alias("text_key")).agg(F.count("*").alias("n_links"))
+    counts = links.union(links.select("b", "a")).groupBy(F.col("a").alias("text_key")).agg(F.count("*").alias("n_joining_links"))
     groups = connected_components(links).withColumnsRenamed({"node": "text_key", "component": "group_key"})
     placed = signatures.select("doc_id", "row", "text_key").join(groups, "text_key", "left").withColumn("group_key", F.coalesce("group_key", "text_key"))
     placed = placed.join(counts, "text_key", "left")
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     names = placed.groupBy("group_key").agg(F.min("doc_id").alias("group_id"), F.min_by("row", first).alias("kept"))
-    return placed.join(names, "group_key").select("doc_id", "row", "group_id", "kept", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return placed.join(names, "group_key").select("doc_id", "row", "group_id", "kept", F.coalesce("n_joining_links", F.lit(0)).alias("n_joining_links"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -239,7 +239,9 @@ def test_near_duplicates_are_grouped(spark):
     base = words(8, 300, 5000)
     texts = [base, [*base[:150], "changed", *base[151:]], words(9, 300, 5000), base, [], []]
     docs = spark.createDataFrame([(i + 1, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5, 6: 5}
+    got = near_duplicates.duplicate_groups(docs).collect()
+    assert {r.doc_id: r.group_id for r in got} == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5, 6: 5}
+    assert {r.doc_id: r.n_joining_links for r in got} == {1: 1, 2: 1, 3: 0, 4: 1, 5: 0, 6: 0}
 
 
 def test_different_texts_without_an_id_or_with_one_id_are_kept(spark):
