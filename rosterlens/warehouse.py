@@ -8,11 +8,10 @@ on its own (dynamic partition overwrite) and read with partition pruning.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -75,20 +74,24 @@ class Warehouse:
         self._writer(df, name).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self.read(name)
 
-    def replace_months(self, df: DataFrame, name: str, months: Iterable[dt.date] = ()) -> DataFrame:
+    def replace_months(self, df: DataFrame, name: str, months: Collection[dt.date] = ()) -> DataFrame:
         """Replace the month partitions present in ``df``; others stay.
 
         Those of ``months`` that ``df`` has no rows for become empty.
         """
-        written = Observation()
-        rows = df.observe(written, F.collect_set("month").alias("months"))
-        self._writer(rows, name).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
-        if emptied := set(months) - set(written.get["months"]) if months else ():
-            stored = self.read(name)
-            for row in stored.where(F.col("month").isin(emptied)).select("month").distinct().collect():
-                stored.drop("month").limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/month={row['month']}")
+        # Every write names its files anew, so a month that keeps its files was not written.
+        before = self._files(name) if months else set()
+        self._writer(df, name).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        kept = before & self._files(name) if months else set()
+        for month in months:
+            if any(f"/month={month}/" in file for file in kept):
+                self.read(name).drop("month").limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/month={month}")
         return self.read(name)
 
+    def _files(self, name: str) -> set[str]:
+        """Paths of the table's files (a listing; no data is read)."""
+        return set(self.read(name).inputFiles()) if self.exists(name) else set()
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to the table; returns the table read back."""
         self._writer(df, name).mode("append").parquet(self.path(name))

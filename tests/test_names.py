@@ -4,6 +4,7 @@ from rosterlens.operators.labels import override_names
 from rosterlens.operators.name_model import held_out_accuracy
 from rosterlens.plans import names
 from rosterlens.sources.tables import read_table
+from rosterlens.warehouse import Warehouse
 from tests.helpers import d, write_tables
 
 
@@ -23,6 +24,15 @@ def test_scores_only_unlisted_names(spark, sf001):
     assert not listed & {r.first_name for r in rows}
 
 
+def test_scores_names_after_a_month_was_replaced(spark, sf0001, tmp_path):
+    # the fitted model carries the session, so nothing that a refresh leaves in it may block sending it
+    warehouse = Warehouse(spark, str(tmp_path / "stored"))
+    roster = read_table(spark, sf0001, "roster")
+    newest = roster.agg({"month": "max"}).first()[0]
+    warehouse.replace_months(roster.where(roster.month == newest), "roster", [newest])
+    assert names.name_label_model(spark, sf0001).count() > 0
+
+
 def test_label_error_is_the_share_that_reports_another_gender(spark, tmp_path):
     # people, names and answers are made up for the test: 2 of 8 answers differ from the label
     month = d("2024-01-01")
