@@ -9,6 +9,7 @@ shards' results are merged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,10 @@ from rosterlens.llm.frames import stored, table
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
-#: Vectors per shard, edges per vector, beam width, and how much nearer a kept neighbour must be to replace another.
-SHARD_ROWS, DEGREE, BEAM, ALPHA = 4096, 32, 64, 1.2
+#: Vectors per shard of a small table and of any, edges per vector, beam width, and how much nearer a kept neighbour must be to replace another.
+SHARD_ROWS, MOST_ROWS, DEGREE, BEAM, ALPHA = 4096, 65_536, 32, 64, 1.2
 #: Queries that walk a shard together.
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 1024
 
 
 def lifted(vectors: np.ndarray) -> np.ndarray:
@@ -41,14 +42,16 @@ def beam_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.n
     ids = np.full((len(queries), beam), -1, np.int64)
     scores = np.full((len(queries), beam), -np.inf, np.float32)
     visited = np.ones((len(queries), beam), bool)
-    seen = np.zeros((len(queries), len(points)), bool)
+    # the last column stands for missing neighbours
+    seen = np.zeros((len(queries), len(points) + 1), bool)
+    seen[:, -1] = True
     ids[:, 0], scores[:, 0], visited[:, 0], seen[:, start] = start, queries @ points[start], False, True
     while len(active := np.flatnonzero(~visited.all(axis=1))):
         best = np.argmin(visited[active], axis=1)
         visited[active, best] = True
         near = graph[ids[active, best]]
-        near = np.where((near < 0) | seen[active[:, None], near], -1, near)
-        seen[active[:, None], near] |= near >= 0
+        near = np.where(seen[active[:, None], near], -1, near)
+        seen[active[:, None], near] = True
         found = np.einsum("qd,qnd->qn", queries[active], points[near])
         found[near < 0] = -np.inf
         all_ids = np.hstack([ids[active], near])
@@ -111,30 +114,43 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, alph
     return graph, start
 
 
-def searchable(vectors: DataFrame, neighbours: int) -> DataFrame:
-    """Distinct usable vectors with their smallest ids, one more than ``neighbours`` at most (a query skips itself)."""
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id, embedding: the rows that can take part, in double precision."""
     usable = "vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) AND exists(embedding, x -> x <> 0)"
     # adding zero turns -0.0 into 0.0, so equal vectors group together
-    rows = vectors.where(usable).select("vec_id", F.expr("transform(embedding, x -> double(x) + 0D)").alias("embedding"))
-    rows = rows.withColumn("nth", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("nth") <= neighbours + 1)
+    return vectors.where(usable).select("vec_id", F.expr("transform(embedding, x -> double(x) + 0D)").alias("embedding"))
+
+
+def searchable(vectors: DataFrame, neighbours: int) -> DataFrame:
+    """Distinct usable vectors with their smallest ids, one more than ``neighbours`` at most (a query skips itself)."""
+    rows = usable_vectors(vectors).withColumn("nth", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("nth") <= neighbours + 1)
     return rows.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
 
 
+def as_rows(vectors: list[list[float]], width: int = 0) -> np.ndarray:
+    """Vectors as rows of a matrix, cut or filled up with zeros to ``width`` (0: that of the longest)."""
+    width = width or max(map(len, vectors))
+    return np.array([v if len(v) == width else (v + [0.0] * width)[:width] for v in vectors], np.float64)
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, beam: int = BEAM, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """query_id, rank, vec_id, score: the vectors with the largest inner products with each query.
 
     Both inputs have vec_id and embedding; a query never finds its own id.
     Ties go to the smaller id. Vectors that are null, zero, or hold a null or
-    non-finite component take no part, nor do rows without an id.
+    non-finite component take no part, nor do rows without an id. A shorter
+    vector counts as if it ended in zeros.
     """
     indexed = stored(searchable(vectors, neighbours), "vectors")
-    asked = stored(searchable(queries, 1 << 30).select(F.explode("ids").alias("query_id"), "embedding"), "vector-queries")
-    shards = max(1, -(-indexed.count() // shard_rows))
+    asked = stored(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"), "vector-queries")
+    many = indexed.count()
+    # shards grow with the table, so that a query's work grows with its square root, until one fills a task
+    shards = max(1, -(-many // min(max(shard_rows, math.isqrt(shard_rows * many)), MOST_ROWS)))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     wanted = max(beam, neighbours + 1)
 
     def indexed_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        points = np.array(rows.column("embedding").to_pylist(), np.float64)
+        points = as_rows(rows.column("embedding").to_pylist())
         graph, start = build_graph(lifted(points))
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "start": pa.array([start], pa.int32()), "size": pa.array([len(points)], pa.int32()), "points": [points.tobytes()], "graph": [graph.astype("<i4").tobytes()], "ids": [rows.column("ids").to_pylist()]})
 
@@ -149,12 +165,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
                 points = np.frombuffer(row["points"], np.float64).reshape(row["size"], -1)
                 graph = np.frombuffer(row["graph"], "<i4").reshape(row["size"], -1).astype(np.int64)
                 asked_ids = np.array([q["query_id"] for q in row["queries"]])
-                asked_for = np.array([q["embedding"] for q in row["queries"]])
+                asked_for = as_rows([q["embedding"] for q in row["queries"]], points.shape[1])
                 zeros = np.zeros((len(asked_for), 1))
                 places = beam_search(lifted(points), graph, row["start"], np.hstack([asked_for, zeros]).astype(np.float32), wanted)[0]
                 out: list[tuple[int, int, float]] = []
                 for query, vector, found in zip(asked_ids.tolist(), asked_for, places, strict=True):
-                    found = found[found >= 0]
+                    found = np.unique(found[found >= 0])
                     scores = (points[found] * vector).sum(axis=1)
                     close = sorted((-s, i) for s, p in zip(scores.tolist(), found.tolist(), strict=True) for i in row["ids"][p] if i != query)
                     out += [(query, i, -s) for s, i in close[:neighbours]]

@@ -315,3 +315,11 @@ def test_next_byte_probabilities_add_up():
 def test_odd_and_missing_rows(odd_docs, operator):
     assert operator(odd_docs).count() == odd_docs.count()
     assert operator(odd_docs.limit(0)).count() == 0
+
+
+def test_few_vectors_are_each_found_once(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=6).tolist()) for i in range(7)] + [(7, [1.0, 2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = vector_search.nearest_vectors(vectors, vectors).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(q, i) for q in range(8) for i in range(8) if i != q]
