@@ -20,19 +20,19 @@ class RosterInputs:
     overrides: DataFrame
 
 
-def build_people(inputs: RosterInputs, keep_email: bool = False, with_source: bool = False) -> DataFrame:
+def build_people(inputs: RosterInputs, keep_email: bool = False, with_source: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Active memberships, one per (month, e-mail), with first name and label.
 
     Steps, in order: the strict active filter, the top-1 per (month, e-mail),
     the first name, and the label lookup (male list, female list, lexicon,
     else unknown; uncertain classes become unknown). ``keep_email`` keeps the
     deduplication key beside the row; ``with_source`` adds where the label
-    came from.
+    came from; ``keep`` names further roster columns to keep.
     """
     active = active_at_snapshot(inputs.roster)
     kept = keep_first_per_email(active)
     labelled = attach_labels(with_first_name(kept), inputs.lexicon, inputs.overrides, with_source=with_source)
-    cols = list(schemas.PEOPLE.fieldNames())
+    cols = [*schemas.PEOPLE.fieldNames(), *keep]
     if keep_email:
         cols.append("email")
     if with_source:

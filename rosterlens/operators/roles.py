@@ -10,8 +10,9 @@ person holds a vocabulary role are offered:
 * ``token``     - the role is one of the pieces of the role string.
 
 Matching runs on the *distinct* role strings only and is joined back to the
-pre-aggregated counts, so the cost of the theta join does not grow with the
-number of people, only with the number of distinct strings.
+pre-aggregated counts, so its cost does not grow with the number of people,
+only with the number of distinct strings. Plain roles are looked up in an index
+of the strings' character groups; only patterns are tried on every string.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from rosterlens.operators.composition import COUNT_COLUMNS, composition_counts
 
 MATCH_MODES = ("regex", "substring", "token")
 
+#: Characters by which plain roles are looked up in role strings.
+INDEXED = 3
+
 #: Vocabulary size up to which it is broadcast when its rows must be counted.
 VOCABULARY_BROADCAST_LIMIT = 100_000
 
@@ -70,14 +74,30 @@ def match_role_strings(strings: DataFrame, vocabulary: DataFrame, mode: str = "r
     vocab = vocabulary.select("role").distinct()
     if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
         vocab = broadcast_if_small(vocab, VOCABULARY_BROADCAST_LIMIT)
-    cond = F.contains(F.col("roles"), F.col("role"))
-    if mode == "regex":
-        # A role without pattern characters is found as plain text, which needs no compiled pattern.
-        vocab = vocab.withColumn("_pattern", F.regexp_like("role", F.lit(PATTERN_CHARACTERS)))
-        cond = F.when(F.col("_pattern"), regex_contains(F.col("roles"), F.col("role"))).otherwise(cond)
     # The strings are few bytes but much work, so they are spread by number, which adaptive execution leaves as it is.
     strings = strings.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "roles")
-    return strings.join(vocab, cond, "inner").select("roles", "role")
+    if mode == "substring":
+        return _containing(strings, vocab)
+    pattern = F.regexp_like("role", F.lit(PATTERN_CHARACTERS))
+    # A role without pattern characters is found as plain text; only the others are tried on every string.
+    found = strings.join(vocab.where(pattern), regex_contains(F.col("roles"), F.col("role"))).select("roles", "role")
+    return found.unionByName(_containing(strings, vocab.where(~pattern)))
+
+
+def _containing(strings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``roles, role`` for every string and each role it contains as plain text.
+
+    A role is looked up by its first characters, ``INDEXED`` at most, among
+    those found anywhere in the strings. So an equal-key join finds the few
+    pairs that are worth a comparison.
+    """
+    groups = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length("roles"), F.lit(1))),
+        lambda at: F.array(*[F.substring("roles", at, F.lit(n)) for n in range(INDEXED + 1)]),
+    )
+    indexed = strings.select("roles", F.explode(F.array_distinct(F.flatten(groups))).alias("_start"))
+    roles = vocabulary.withColumn("_start", F.substring("role", 1, INDEXED))
+    return indexed.join(roles, "_start").where(F.contains(F.col("roles"), F.col("role"))).select("roles", "role")
 
 
 def newest_matched_month(people: DataFrame, vocabulary: DataFrame) -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterlens.functions.shares import ratio_pct
 from rosterlens.functions.sizing import broadcast_if_small
-from rosterlens.operators.labels import override_names, with_first_name
+from rosterlens.functions.text import first_name
+from rosterlens.operators.labels import collapse_label, override_names, with_first_name
 from rosterlens.operators.name_model import fit_name_model, predict_names, training_rows
 from rosterlens.operators.people import RosterInputs, build_people
 from rosterlens.plans.inputs import roster_inputs
@@ -57,3 +60,29 @@ def latest_answers(reports: DataFrame) -> DataFrame:
     monthly = given.groupBy("person_id", "month").agg(F.min("gender").alias("gender"), F.max("gender").alias("other"))
     newest = monthly.groupBy("person_id").agg(F.max_by(F.struct("gender", "other"), "month").alias("answer"))
     return newest.where("answer.gender = answer.other").select("person_id", "answer.gender")
+
+
+def name_spelling_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlisted first names that equal a lexicon name but for case, leading spaces or letter composition.
+
+    ``written`` is the name as it stands without leading white space. Accents
+    count: a name without its accent is another name. Python's Unicode tables
+    compose the letters, once for each distinct name.
+    """
+    inputs = roster_inputs(spark, folder)
+    people = build_people(inputs, with_source=True, keep=("given_names",))
+    unlisted = people.where((F.col("source") == "none") & F.col("given_names").isNotNull())
+    written = first_name(F.regexp_replace("given_names", r"(?U)^\s+", ""))
+    names = unlisted.groupBy(written.alias("written")).agg(F.count("*").alias("n"))
+    plain = names.select("written", "n", composed_lower("written").alias("_plain"))
+    lexicon = inputs.lexicon.select(
+        F.col("first_name").alias("lexicon_name"), collapse_label(F.col("label")).alias("label"), composed_lower("first_name").alias("_plain")
+    )
+    matches = plain.join(broadcast_if_small(lexicon, bound=[inputs.lexicon]), "_plain")
+    return matches.select("written", "lexicon_name", "label", "n")
+
+
+@F.pandas_udf(T.StringType())
+def composed_lower(names: pd.Series) -> pd.Series:
+    """Names in Unicode composed form (NFC) and lower case."""
+    return names.str.normalize("NFC").str.lower()

@@ -15,11 +15,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens import schemas
+from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.operators.composition import sum_counts
-from rosterlens.operators.ingest import new_month_rows, stamp_exports, stored_months
+from rosterlens.operators.ingest import MONTH_LIST_LIMIT, new_month_rows, stamp_exports, stored_months
 from rosterlens.operators.people import RosterInputs, build_people
 from rosterlens.operators.roles import area_role_counts, role_vocabulary
 from rosterlens.plans.roster import area_stats_of
+from rosterlens.session import RunTables
+from rosterlens.sources.workbooks import check_headers, read_first_sheets, workbook_months
 from rosterlens.warehouse import Warehouse
 
 #: Tables written by a full refresh, in the order they are written.
@@ -74,9 +78,8 @@ def refresh_pending_months(warehouse: Warehouse, lexicon: DataFrame, overrides:
     A month is pending when the roster holds it and any derived table does
     not, so a run that stopped half-way is completed by the next one. People
     and area counts are month-local and are written for pending months only.
-    The role tables are too, unless the pending months bring new role pieces:
-    a new piece can match role strings of old months, so then both role tables
-    are rebuilt whole. Returns the months recomputed. The month lists are
+    The role tables also get rows in older months for role pieces that only
+    the pending ones have (see :func:`extend_role_tables`). Returns the months recomputed. The month lists are
     metadata (one value per stored month), read with partition pruning.
     """
     roster_months = _months(warehouse.read("roster"))
@@ -91,24 +94,75 @@ def refresh_pending_months(warehouse: Warehouse, lexicon: DataFrame, overrides:
     if not pending:
         return []
     in_pending = F.col("month").isin(pending)
-    old_vocab = role_vocabulary(warehouse.read("people").where(~in_pending))
     inputs = RosterInputs(warehouse.read("roster").where(in_pending), lexicon, overrides)
     warehouse.replace_months(build_people(inputs), "people", pending)
-    fresh = warehouse.read("people").where(in_pending)
-    warehouse.replace_months(area_stats_of(fresh), "area_stats", pending)
-    grows = role_vocabulary(fresh).join(old_vocab, "role", "left_anti").limit(1).count() > 0
-    if grows:
-        people = warehouse.read("people")
-        area_role = warehouse.replace(area_role_counts(people, role_vocabulary(people)), "area_role_stats")
-        warehouse.replace(sum_counts(area_role, ["month", "role"]), "role_stats")
-    else:
-        vocab = role_vocabulary(warehouse.read("people"))
-        warehouse.replace_months(area_role_counts(fresh, vocab), "area_role_stats", pending)
-        area_role = warehouse.read("area_role_stats").where(in_pending)
-        warehouse.replace_months(sum_counts(area_role, ["month", "role"]), "role_stats", pending)
+    warehouse.replace_months(area_stats_of(warehouse.read("people").where(in_pending)), "area_stats", pending)
+    extend_role_tables(warehouse, pending)
     return pending
 
 
+def extend_role_tables(warehouse: Warehouse, months: list[dt.date]) -> DataFrame:
+    """Bring both role tables up to date after ``months`` of people were written; returns the new area counts.
+
+    The given months are counted for the whole vocabulary. Roles that only
+    they have can match older role strings too, so those rows, and no others,
+    are added to the older months. What is stored there already stays as it
+    is, and a run that follows a stopped one adds nothing twice.
+    """
+    people, given = warehouse.read("people"), F.col("month").isin(months)
+    tables = RunTables(warehouse.spark, "role-update")
+    new, old = people.where(given), people.where(~given)
+    added = tables.store(role_vocabulary(new).join(role_vocabulary(old), "role", "left_anti"), "roles")
+    older = area_role_counts(old, added).join(warehouse.read("area_role_stats"), ["month", "area", "role"], "left_anti")
+    older = tables.store(older.select(schemas.AREA_ROLE_STATS.fieldNames()), "older")
+    warehouse.append(older, "area_role_stats")
+    warehouse.replace_months(area_role_counts(new, role_vocabulary(people)), "area_role_stats", months)
+
+    counts = warehouse.read("area_role_stats")
+    of_added = sum_counts(counts.where(~given).join(added, "role", "left_semi"), ["month", "role"])
+    missing = of_added.join(warehouse.read("role_stats"), ["month", "role"], "left_anti")
+    warehouse.append(tables.store(missing.select(schemas.ROLE_STATS.fieldNames()), "older-roles"), "role_stats")
+    warehouse.replace_months(sum_counts(counts.where(given), ["month", "role"]), "role_stats", months)
+    return older.unionByName(warehouse.read("area_role_stats").where(given))
+
+
+def role_tables_update(warehouse: Warehouse, exports: DataFrame, lexicon: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Ingest new exports and add what they bring to people and the role tables; returns the new area-and-role counts."""
+    appended = ingest_exports(warehouse, exports)
+    stored = _months(warehouse.read("roster"))
+    done = _months(warehouse.read("people")) & _months(warehouse.read("area_role_stats")) & _months(warehouse.read("role_stats"))
+    months = sorted(_months(appended) | stored - done)
+    if not months:
+        return warehouse.read("area_role_stats").limit(0)
+    inputs = RosterInputs(warehouse.read("roster").where(F.col("month").isin(months)), lexicon, overrides)
+    warehouse.replace_months(build_people(inputs), "people", months)
+    return extend_role_tables(warehouse, months)
+
+
+def ingest_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Append the months not yet stored from roster workbooks; returns the appended rows.
+
+    The workbooks of a month lie in ``folder/month=yyyy-MM-01``. Every header
+    is checked first: a workbook that lacks a column is named in an error, and
+    nothing is written.
+    """
+    check_headers(warehouse.spark, folder, schemas.ROSTER_EXPORT_COLUMNS)
+    held = _months(warehouse.read("roster")) if warehouse.exists("roster") else set()
+    months = sorted(workbook_months(warehouse.spark, folder) - held)
+    if months:
+        warehouse.replace_months(read_first_sheets(warehouse.spark, folder, schemas.ROSTER_EXPORT_COLUMNS, months), "roster")
+    elif not held:
+        warehouse.declare(["roster"])
+    return warehouse.read("roster").where(F.col("month").isin(months))
+
+
+def workbook_refresh(warehouse: Warehouse, folder: str, lexicon: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The monthly job over roster workbooks: append new months and rebuild the derived tables; returns the appended rows."""
+    appended = ingest_workbooks(warehouse, folder)
+    rebuild_derived(warehouse, lexicon, overrides)
+    return appended
+
+
 def table_row_counts(warehouse: Warehouse, names=REFRESHED_TABLES) -> DataFrame:
     """``table_name, n_rows`` for the stored tables."""
     parts = [warehouse.read(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n in names]
@@ -161,3 +215,22 @@ def months_to_load(spark: SparkSession, folder: str) -> DataFrame:
     from rosterlens.sources.tables import read_table
 
     return plan(read_table(spark, folder, "roster_export"), read_table(spark, folder, "roster"))
+
+
+def reexport_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that a re-export would add to or remove from a month already stored.
+
+    Compares the distinct export rows of each month held on both sides with
+    its distinct roster rows, on every column, nulls equal to nulls. A changed
+    value shows as one removed and one added row.
+    """
+    from rosterlens.sources.tables import read_table
+
+    stored = read_table(spark, folder, "roster")
+    exported = stamp_exports(read_table(spark, folder, "roster_export"))
+    again = broadcast_if_small(stored_months(exported).join(stored_months(stored), "month", "left_semi"), MONTH_LIST_LIMIT)
+    sides = stored.withColumn("_new", F.lit(False)).unionByName(exported.withColumn("_new", F.lit(True)))
+    rows = sides.join(again, "month", "left_semi").groupBy(schemas.ROSTER.fieldNames())
+    once = rows.agg(F.min("_new").alias("_all_new"), F.max("_new").alias("_any_new")).where("_all_new = _any_new")
+    status = F.when(F.col("_any_new"), F.lit("added")).otherwise(F.lit("removed"))
+    return once.select("month", status.alias("status"), *schemas.ROSTER_EXPORT_COLUMNS)

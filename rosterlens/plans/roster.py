@@ -18,6 +18,7 @@ from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.functions.shares import pct_of_rounded_ratio, ratio_pct, scaled_pct
 from rosterlens.operators.composition import composition_counts, part_of_whole, sum_counts, with_min_size
 from rosterlens.operators.people import RosterInputs, build_people
+from rosterlens.operators.ingest import stored_month_list
 from rosterlens.operators.ranking import list_position, ordered_position, with_position
 from rosterlens.operators.roles import (
     area_role_counts,
@@ -325,30 +326,26 @@ def override_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def joiners_leavers(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month, area and label: people who joined or left since the previous month."""
-    # The people rows are read four times below; a reliable checkpoint runs
-    # the cleaning plan once and cuts the lineage for the joins.
-    checkpoint_root(spark)
-    people = build_people(roster_inputs(spark, folder), keep_email=True).where(F.col("email").isNotNull())
-    people = people.select("month", "email", "area", "label").checkpoint()
-    months = people.select("month").distinct()
-    steps = months.withColumn("prev_month", F.lag("month").over(Window.orderBy("month"))).where(
-        F.col("prev_month").isNotNull()
-    )
-    # People months are a subset of roster months, a one-column scan.
-    steps = broadcast_if_small(steps, bound=[roster_inputs(spark, folder).roster.select("month").distinct()])
-    now = people.join(steps, "month")
-    before = people.select(F.col("month").alias("prev_month"), "email")
-    joined = now.join(before, ["prev_month", "email"], "left_anti").select("month", "area", "label", F.lit(1).alias("j"), F.lit(0).alias("l"))
-    prev = people.withColumnRenamed("month", "prev_month").join(steps, "prev_month")
-    after = people.select("month", "email")
-    left = prev.join(after, ["month", "email"], "left_anti").select("month", "area", "label", F.lit(0).alias("j"), F.lit(1).alias("l"))
-    return (
-        joined.unionByName(left)
-        .where(F.col("area").isNotNull())
-        .groupBy("month", "area", "label")
-        .agg(F.sum("j").cast("long").alias("joined"), F.sum("l").cast("long").alias("left"))
+    """Per month, area and label: people who joined or left since the previous stored month.
+
+    A month is stored if the roster has any row of it, so a month in which
+    nobody is active has leavers, and the next one joiners.
+    """
+    inputs = roster_inputs(spark, folder)
+    people = build_people(inputs, keep_email=True).where(F.col("email").isNotNull())
+    months = stored_month_list(inputs.roster)
+    person = Window.partitionBy("email").orderBy("month")
+    at = F.array_position(months, F.col("month")).cast("int")
+    placed = people.select("email", "month", "area", "label", at.alias("at"))
+    placed = placed.withColumns({"before": F.lag("at").over(person), "after": F.lead("at").over(person)})
+    joined = (F.col("at") > 1) & (F.coalesce("before", F.lit(0)) < F.col("at") - 1)
+    left = (F.col("at") < F.size(months)) & (F.coalesce("after", F.lit(1 << 30)) > F.col("at") + 1)
+    moves = F.array(
+        F.when(joined, F.struct("month", F.lit(1).alias("joined"), F.lit(0).alias("left"))),
+        F.when(left, F.struct(F.get(months, F.col("at")).alias("month"), F.lit(0).alias("joined"), F.lit(1).alias("left"))),
     )
+    rows = placed.where(F.col("area").isNotNull()).select("area", "label", F.inline(F.array_compact(moves)))
+    return rows.groupBy("month", "area", "label").agg(F.sum("joined").alias("joined"), F.sum("left").alias("left"))
 
 
 def approx_people_per_area(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:

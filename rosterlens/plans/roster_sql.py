@@ -224,7 +224,7 @@ WHERE (f.on_female AND f.on_male)
 
 JOINERS_LEAVERS_SQL = f"""WITH {_PEOPLE_CTE},
 p AS (SELECT month, email, area, label FROM people WHERE email IS NOT NULL),
-m AS (SELECT month, lag(month) OVER (ORDER BY month) AS prev FROM (SELECT DISTINCT month FROM p)),
+m AS (SELECT month, lag(month) OVER (ORDER BY month) AS prev FROM (SELECT DISTINCT month FROM roster)),
 j AS (SELECT a.month, a.area, a.label FROM p a JOIN m ON a.month = m.month
       WHERE m.prev IS NOT NULL
         AND NOT EXISTS (SELECT 1 FROM p b WHERE b.month = m.prev AND b.email = a.email)),

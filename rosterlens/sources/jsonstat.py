@@ -24,12 +24,13 @@ _CATEGORY = T.StructType([
 _DIMENSION = T.StructType([T.StructField("label", T.StringType()), T.StructField("category", _CATEGORY)])
 
 #: Parsed shape of a dataset; ``index`` is kept as text since it may be an
-#: object (code -> position) or an array of codes.
+#: object (code -> position) or an array of codes, and so are cells, since one
+#: may hold a mark such as ":" in place of a number.
 DATASET = T.StructType([
     T.StructField("id", T.ArrayType(T.StringType())),
     T.StructField("size", T.ArrayType(T.LongType())),
     T.StructField("dimension", T.MapType(T.StringType(), _DIMENSION)),
-    T.StructField("value", T.ArrayType(T.DoubleType())),
+    T.StructField("value", T.ArrayType(T.StringType())),
 ])
 
 #: Output columns per dimension: (dimension id, code column, label column or None).
@@ -48,10 +49,6 @@ def parse_dataset(body: Column) -> Column:
     return F.from_json(body, DATASET)
 
 
-#: The cells as text, so that they can be counted even where one isn't a number.
-_CELL_TEXTS = T.StructType([T.StructField("value", T.ArrayType(T.StringType()))])
-
-
 def _ordered_codes(index_text: Column) -> Column:
     """Codes of a category index by position; the index is an array of codes or an object of code and position."""
     entries = F.map_entries(F.from_json(index_text, T.MapType(T.StringType(), T.LongType())))
@@ -78,12 +75,13 @@ def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     ``n_null``, ``dimension_order`` (``id`` joined with ``,``) and ``ok``: the
     body parses, ``id`` and ``size`` have equal length, every id names a
     dimension whose index lists exactly size-many distinct positions 0 to
-    size-1, and there are as many values as cells, all of them numbers or null.
+    size-1, and there are as many values as cells. A document without
+    dimensions has one cell.
     """
     ds = parse_dataset(F.col(body))
     parses = F.try_parse_json(F.col(body)).isNotNull()
     out = docs.withColumn("_ds", ds).withColumn("parses", parses)
-    out, cells = out.withColumn("_cells", F.from_json(F.col(body), _CELL_TEXTS)["value"]), F.col("_cells")
+    cells = F.col("_ds.value")
     ids, sizes, dims = F.col("_ds.id"), F.col("_ds.size"), F.col("_ds.dimension")
     n_cells = F.when(F.col("parses") & sizes.isNotNull(), F.aggregate(sizes, F.lit(1).cast("long"), F.try_multiply))
 
@@ -93,9 +91,9 @@ def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
 
     ok = (
         F.col("parses")
-        & ids.isNotNull() & sizes.isNotNull() & (F.size(ids) == F.size(sizes)) & (F.size(ids) > 0)
-        & F.forall(F.sequence(F.lit(1), F.size(ids)), dim_ok)
-        & (F.size(F.col("_ds.value")) == F.col("n_cells"))
+        & ids.isNotNull() & sizes.isNotNull() & (F.size(ids) == F.size(sizes))
+        & ((F.size(ids) == 0) | F.forall(F.sequence(F.lit(1), F.size(ids)), dim_ok))
+        & (F.size(cells) == F.col("n_cells"))
     )
     return (
         out.withColumn("n_cells", n_cells)
@@ -103,14 +101,14 @@ def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         .withColumn("n_null", F.when(cells.isNotNull(), F.size(F.filter(cells, lambda v: v.isNull())).cast("long")))
         .withColumn("dimension_order", F.array_join(ids, ","))
         .withColumn("ok", F.coalesce(ok, F.lit(False)))
-        .drop("_ds", "_cells")
+        .drop("_ds")
     )
 
 
 def flatten_cells(
     docs: DataFrame, body: str = "body", keys: Sequence[str] = ("doc_id",), dimensions=CUBE_DIMENSIONS
 ) -> DataFrame:
-    """One row per (document, cell) with each dimension's code (and label) and ``value``."""
+    """One row per (document, cell) with each dimension's code (and label) and ``value``, null if it is no number."""
     ds = F.col("_ds")
     prepared = docs.select(*keys, parse_dataset(F.col(body)).alias("_ds"))
     per_dim = []
@@ -136,5 +134,5 @@ def flatten_cells(
         cols.append(code.alias(code_col))
         if label_col:
             cols.append(F.element_at(F.col(f"_labels_{code_col}"), code).alias(label_col))
-    cols.append(F.col("value"))
+    cols.append(F.col("value").try_cast("double").alias("value"))
     return shaped.select(*cols)

@@ -8,16 +8,39 @@ on its own (dynamic partition overwrite) and read with partition pruning.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from rosterlens import schemas
 
-PARTITIONED_BY_MONTH = ("roster", "people", "area_stats", "area_role_stats", "role_stats")
+PARTITIONED_BY_MONTH = ("roster", "people", "area_stats", "area_role_stats", "role_stats", "self_reported_gender")
+
+
+def replace_partitions(writer: DataFrameWriter, spark: SparkSession, path: str, expected: Collection[str] = ()) -> None:
+    """Write the rows of ``writer`` (with its partition columns) in place of the partitions that they belong to.
+
+    Each partition is replaced whole. Those of ``expected``, such as
+    ``month=2024-01-01``, that there are no rows for become empty.
+    """
+
+    def files() -> set[str]:
+        try:
+            return set(spark.read.parquet(path).inputFiles()) if expected else set()
+        except AnalysisException:  # nothing is stored yet
+            return set()
+
+    before = files()
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    # Every write names its files anew, so a partition that keeps its files had no rows.
+    kept = before & files()
+    for part in expected:
+        if any(f"/{part}/" in file for file in kept):
+            spark.read.parquet(f"{path}/{part}").limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{part}")
 
 
 @dataclass(frozen=True)
@@ -79,20 +102,40 @@ class Warehouse:
 
         Those of ``months`` that ``df`` has no rows for become empty.
         """
-        # Every write names its files anew, so a month that keeps its files was not written.
-        before = self._files(name) if months else set()
-        self._writer(df, name).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
-        kept = before & self._files(name) if months else set()
-        for month in months:
-            if any(f"/month={month}/" in file for file in kept):
-                self.read(name).drop("month").limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/month={month}")
+        replace_partitions(self._writer(df, name), self.spark, self.path(name), [f"month={m}" for m in months])
         return self.read(name)
 
-    def _files(self, name: str) -> set[str]:
-        """Paths of the table's files (a listing; no data is read)."""
-        return set(self.read(name).inputFiles()) if self.exists(name) else set()
-
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to the table; returns the table read back."""
         self._writer(df, name).mode("append").parquet(self.path(name))
         return self.read(name)
+
+    def register(self, database: str) -> None:
+        """Make the stored tables known by name, as ``database.table``, in the session's catalog.
+
+        A catalog kept in a metastore shows them to every session; Spark's
+        built-in one only to this application.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}'")
+        for name in PARTITIONED_BY_MONTH:
+            if self.exists(name):
+                columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STORED_TABLES[name].fields)
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet PARTITIONED BY (month) LOCATION '{self.path(name)}'")
+                self.spark.sql(f"MSCK REPAIR TABLE {database}.{name} SYNC PARTITIONS")
+                self.spark.sql(f"REFRESH TABLE {database}.{name}")
+
+    def publish(self, df: DataFrame, database: str, name: str) -> DataFrame:
+        """Replace the table ``database.name`` by ``df`` in one step and read it by name.
+
+        The rows go to a folder of their own, and only then does the table
+        point to it: readers see the old rows or the new ones, and a run that
+        stops leaves the old ones. Earlier folders stay until you delete them.
+        """
+        folder = f"{self.path(name)}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        if self.spark.catalog.tableExists(f"{database}.{name}"):
+            self.spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{folder}'")
+            self.spark.sql(f"REFRESH TABLE {database}.{name}")
+        else:
+            self.spark.sql(f"CREATE TABLE {database}.{name} ({df.schema.simpleString()[7:-1].replace(':', ' ')}) USING parquet LOCATION '{folder}'")
+        return self.spark.table(f"{database}.{name}")

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from rosterlens.plans import recruitment, statistics
+from rosterlens.sources.jsonstat import flatten_cells, validate_documents
 from tests.helpers import rows_of, write_tables
 
 CUBE = {
@@ -93,3 +94,13 @@ def test_admission_vs_workforce_for_a_chosen_document(spark, folder):
     rows = {r.year: r for r in statistics.admission_vs_workforce(spark, folder, doc_id=1).collect()}
     assert rows[2023].workforce_pct == 23.12 and rows[2023].admission_year is None
     assert rows[2020].admission_pct == 30.0 and rows[2020].workforce_year is None
+
+
+def test_documents_with_a_mark_for_a_number_and_without_dimensions(spark):
+    # made-up documents
+    age = '"dimension": {"Alder": {"category": {"index": {"a": 0, "b": 1}, "label": {"a": "Young", "b": "Old"}}}}'
+    docs = [(1, f'{{"id": ["Alder"], "size": [2], {age}, "value": [3.5, ":"]}}'), (2, '{"id": [], "size": [], "dimension": {}, "value": [7]}')]
+    table = spark.createDataFrame(docs, "doc_id long, body string")
+    checked = validate_documents(table)
+    assert rows_of(checked, "doc_id", "n_cells", "n_values", "n_null", "ok") == [(1, 2, 2, 0, True), (2, 1, 1, 0, True)]
+    assert rows_of(flatten_cells(table), "doc_id", "age", "value") == [(1, "Old", None), (1, "Young", 3.5), (2, None, 7.0)]
