@@ -17,12 +17,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rosterlens.plans import dashboard, movement, names, quality, recruitment, refresh, roster, statistics, teams
+from rosterlens.plans import dashboard, equity, movement, names, quality, recruitment, refresh, roster, statistics, teams
 from rosterlens.warehouse import Warehouse
 
 #: The one name that is a job and not a report.
 MONTHLY_UPDATE = "monthly_update"
-MODULES = (roster, teams, recruitment, statistics, quality, names, movement)
+MODULES = (roster, teams, recruitment, statistics, quality, names, movement, equity)
 
 
 def reports() -> dict:

@@ -12,7 +12,7 @@ from rosterlens.plans.inputs import roster_inputs
 from rosterlens.session import RunTables
 
 
-def _months_between(later: Column, earlier: Column) -> Column:
+def months_between(later: Column, earlier: Column) -> Column:
     """Calendar months between two dates, whatever their days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
@@ -59,7 +59,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     grid = cohorts.select("cohort", "label", F.col("n").alias("n_joined"), F.explode(months).alias("month")).where("month >= cohort")
     there = F.coalesce("n", F.lit(0))
     return grid.join(counts, ["cohort", "label", "month"], "left").select(
-        "cohort", "label", _months_between(F.col("month"), F.col("cohort")).alias("months_since"), "n_joined",
+        "cohort", "label", months_between(F.col("month"), F.col("cohort")).alias("months_since"), "n_joined",
         there.cast("long").alias("n_present"), (100 * there / F.col("n_joined")).alias("retained_pct"),
     )
 

@@ -45,7 +45,7 @@ def label_estimate_error(spark: SparkSession, folder: str) -> DataFrame:
     people = build_people(RosterInputs(inputs.roster, inputs.lexicon, no_overrides)).where(F.col("area").isNotNull())
     answers = latest_answers(read_table(spark, folder, "self_reported_gender"))
     labelled = F.col("label").isin("female", "male")
-    out = people.join(answers, "person_id", "left").groupBy("month", "area").agg(
+    out = with_answers(people, answers).groupBy("month", "area").agg(
         F.count_if(labelled).alias("n_labelled"),
         F.count_if(F.col("label") == "unknown").alias("n_unknown"),
         F.count_if(labelled & F.col("gender").isNotNull()).alias("n_answered"),
@@ -54,6 +54,13 @@ def label_estimate_error(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("misstated_pct", ratio_pct(F.col("n_misstated"), F.nullif(F.col("n_answered"), F.lit(0))))
 
 
+def with_answers(people: DataFrame, answers: DataFrame) -> DataFrame:
+    """``people`` with the gender each reports, null without an answer. People without an id stay out of the join."""
+    named = F.col("person_id").isNotNull()
+    found = people.where(named).join(answers, "person_id", "left")
+    return found.unionByName(people.where(~named).withColumn("gender", F.lit(None).cast("string")))
+
+
 def latest_answers(reports: DataFrame) -> DataFrame:
     """``person_id, gender``: each person's newest answer; people who gave two different ones that month are left out."""
     given = reports.where(F.col("person_id").isNotNull() & F.col("month").isNotNull() & F.col("gender").isNotNull())

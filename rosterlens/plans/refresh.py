@@ -163,6 +163,30 @@ def workbook_refresh(warehouse: Warehouse, folder: str, lexicon: DataFrame, over
     return appended
 
 
+def correct_month(warehouse: Warehouse, exports: DataFrame, lexicon: DataFrame, overrides: DataFrame, month: dt.date | None = None) -> DataFrame:
+    """Replace a stored month by its re-export and refresh the derived tables; returns its area counts before and after.
+
+    ``month`` defaults to the newest one that both the roster and the exports
+    hold; if either lacks it, nothing changes and no row is returned. All
+    export rows of the month count together. The role tables are rebuilt
+    whole, since a role may be gone from the vocabulary.
+    """
+    stamped, counts = stamp_exports(exports), ("n_total", "n_female", "n_unknown")
+    both = _months(stamped) & _months(warehouse.read("roster"))
+    chosen = month or max(both, default=None)
+    of_month = lambda: warehouse.read("area_stats").where(F.col("month") == F.lit(chosen))
+    side = lambda df, name: df.select("month", "area", *[F.col(c).alias(f"{c}_{name}") for c in counts])
+    if chosen in both:
+        before = RunTables(warehouse.spark, "correction").store(side(of_month(), "before"), "before")
+        warehouse.replace_months(stamped.where(F.col("month") == chosen), "roster")
+        rebuild_derived(warehouse, lexicon, overrides)
+    else:
+        before = side(warehouse.read("area_stats").limit(0), "before")
+        of_month = lambda: warehouse.read("area_stats").limit(0)
+    joined = before.join(side(of_month(), "after"), ["month", "area"], "full").fillna(0)
+    return joined.select("month", "area", *[f"{c}_{name}" for c in counts for name in ("before", "after")])
+
+
 def table_row_counts(warehouse: Warehouse, names=REFRESHED_TABLES) -> DataFrame:
     """``table_name, n_rows`` for the stored tables."""
     parts = [warehouse.read(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n in names]
