@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from rosterlens.plans.refresh import rebuild_derived
 from rosterlens.session import RunTables
 from rosterlens.warehouse import Warehouse, replace_partitions
 
-#: Folders below a stream's checkpoint that keep roster rows, and their partition columns.
-STREAM_TABLES = {"exports": ("batch",), "state/batch_winners": ("batch", "month")}
+#: Folder below an export stream's checkpoint that keeps roster rows by batch.
+STREAM_ROWS = "exports"
 
 
 def erase_people(
@@ -27,15 +26,18 @@ def erase_people(
     replaced whole. Rows without an id go first: as long as a listed row is
     left, a run that follows a stopped one still knows its address. Rows that
     export streams keep below ``stream_checkpoints`` are erased as well; stop
-    the streams before. The result has a row for every month that a table
-    held: table_name, month, n_erased, n_left.
+    the streams before. The state of an area count stream is Spark's own and
+    can't be edited, so start that stream anew with a fresh checkpoint.
+
+    The result has a row for every month that a table held: table_name, month,
+    n_erased, n_left.
     """
     spark, ids = warehouse.spark, list(person_ids)
     by_id = F.coalesce(F.col("person_id").isin(ids), F.lit(False))
     roster = warehouse.read("roster")
+    kept = {f"{checkpoint}/{STREAM_ROWS}": spark.read.parquet(f"{checkpoint}/{STREAM_ROWS}") for checkpoint in stream_checkpoints}
+    addresses = functools.reduce(DataFrame.unionByName, [table.select("person_id", "email") for table in (roster, *kept.values())])
     # a few addresses for each person who asks
-    holders = [roster, *[table for checkpoint in stream_checkpoints for _, table in _stream_tables(warehouse, checkpoint)]]
-    addresses = functools.reduce(DataFrame.unionByName, [table.select("person_id", "email") for table in holders])
     emails = [r["email"] for r in addresses.where(by_id & F.col("email").isNotNull()).select("email").distinct().collect()]
     nameless = F.col("person_id").isNull() & F.coalesce(F.col("email").isin(emails), F.lit(False))
 
@@ -50,30 +52,17 @@ def erase_people(
     counts = RunTables(spark, "erasure").store(functools.reduce(DataFrame.unionByName, parts), "counts")
 
     for gone, names in ((nameless, ["roster"]), (by_id, list(erased))):
-        for checkpoint in stream_checkpoints:
-            for path, table in _stream_tables(warehouse, checkpoint):
-                _erase(table, path, STREAM_TABLES[path.removeprefix(f"{checkpoint}/")], gone)
+        for path in kept:
+            _erase(spark.read.parquet(path), path, "batch", gone)
         for name in names:
-            _erase(warehouse.read(name), warehouse.path(name), ("month",), gone)
+            _erase(warehouse.read(name), warehouse.path(name), "month", gone)
     rebuild_derived(warehouse, lexicon, overrides)
     return counts
 
 
-def _stream_tables(warehouse: Warehouse, checkpoint: str) -> list[tuple[str, DataFrame]]:
-    """Path and rows of the tables that a stream keeps below its checkpoint."""
-    found = []
-    for name in STREAM_TABLES:
-        try:
-            found.append((f"{checkpoint}/{name}", warehouse.spark.read.parquet(f"{checkpoint}/{name}")))
-        except AnalysisException:  # this stream keeps no such table
-            continue
-    return found
-
-
-def _erase(table: DataFrame, path: str, partitions: tuple[str, ...], gone: Column) -> None:
+def _erase(table: DataFrame, path: str, partition: str, gone: Column) -> None:
     """Rewrite the partitions of the stored ``table`` that hold a row to erase, without those rows."""
-    touched = table.where(gone).select(*partitions).distinct()
-    names = ["/".join(f"{c}={row[c]}" for c in partitions) for row in touched.collect()]
-    if names:
-        left = table.join(F.broadcast(touched), list(partitions), "left_semi").where(~gone)
-        replace_partitions(left.write.partitionBy(*partitions), table.sparkSession, path, names)
+    touched = [row[partition] for row in table.where(gone).select(partition).distinct().collect()]
+    if touched:
+        left = table.where(F.col(partition).isin(touched) & ~gone)
+        replace_partitions(left.write.partitionBy(partition), table.sparkSession, path, [f"{partition}={value}" for value in touched])

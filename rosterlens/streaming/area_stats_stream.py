@@ -1,29 +1,49 @@
 """Area counts kept current while roster rows arrive as a stream.
 
-Rows of a month may arrive in several micro-batches and out of month order.
-As its state, the stream stores the winning membership per (month, e-mail)
-among the active rows of each batch, in a folder per batch under the stream's
-checkpoint folder. The counts of the months that a batch touches are made
-anew from the winners of all batches so far. Stored batches are never
-rewritten, so a stop can only damage the folder of the batch it interrupts,
-and the replay of that batch replaces it.
+Rows of a month may arrive in any number of micro-batches and out of month
+order. Spark keeps the winning membership of every (month, e-mail) as keyed
+state. When a better one arrives, the person moves: one less in the old
+group, one more in the new. Those changes are added to the counts so far, a
+small table with a row for each month, area and label. So a batch costs as much as its
+own rows, however many came before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rosterlens import schemas
 from rosterlens.operators.labels import attach_labels, with_first_name
-from rosterlens.operators.roster import active_at_snapshot, keep_first_per_email
-from rosterlens.plans.roster import area_stats_of
+from rosterlens.operators.roster import DEDUP_TIE_BREAK, active_at_snapshot
 from rosterlens.warehouse import Warehouse
 
-_STATE_COLUMNS = ["month", "email", "area", "team", "person_id", "roles", "given_names", "member_type"]
-_STATE_SCHEMA = schemas.struct_of(*[(c, schemas.ROSTER[c].dataType) for c in _STATE_COLUMNS], ("batch", T.LongType()))
+_KEPT = ("area", *DEDUP_TIE_BREAK, "label")
+_CHANGES = "month date, area string, label string, n long"
+
+
+def _best(rows: list[tuple]) -> tuple:
+    """The winner among rows of ``_KEPT``: the greatest area, then the least of the other columns; nulls come last."""
+    area = max((row[0] for row in rows if row[0] is not None), default=None)
+    return min((row for row in rows if row[0] == area), key=lambda row: [(value is None, value) for value in row[1:]])
+
+
+def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update the winner of one (month, e-mail); tells which group lost and which gained a person."""
+    before = tuple(state.get) if state.exists else None
+    best = before
+    for rows in batches:
+        values = rows[list(_KEPT)].astype(object).where(rows[list(_KEPT)].notna(), None)
+        best = _best([*values.itertuples(index=False, name=None), *([best] if best else [])])
+    if best != before:
+        state.update(best)
+        moves = [(key[0], row[0], row[-1], n) for row, n in ((before, -1), (best, 1)) if row and row[0] is not None]
+        yield pd.DataFrame(moves, columns=["month", "area", "label", "n"])
 
 
 def start_area_stats_stream(
@@ -36,24 +56,38 @@ def start_area_stats_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream of roster files in ``landing``; counts go to ``output``'s area_stats."""
-    state_path = f"{checkpoint.rstrip('/')}/state/batch_winners"
+    """Start the stream of roster files in ``landing``; counts go to ``output``'s area_stats.
+
+    The counts so far lie below the checkpoint in two folders that batches
+    write in turn. A batch that is repeated after a stop starts again from the
+    folder of the one before it, so it counts nothing twice.
+    """
+    changes_path = f"{checkpoint.rstrip('/')}/counts/changes"
+    counts_path = lambda batch_id: f"{checkpoint.rstrip('/')}/counts/turn={batch_id % 2}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        winners = keep_first_per_email(active_at_snapshot(batch).select(_STATE_COLUMNS))
-        writer = winners.write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{state_path}/batch={batch_id}")
-        stored = spark.read.schema(_STATE_SCHEMA).parquet(state_path)
-        touched = [r["month"] for r in stored.where(F.col("batch") == batch_id).select("month").distinct().collect()]
-        if not touched:
-            return
-        seen = stored.where((F.col("batch") <= batch_id) & F.col("month").isin(touched)).select(_STATE_COLUMNS)
-        people = attach_labels(with_first_name(keep_first_per_email(seen)), lexicon, overrides)
-        output.replace_months(area_stats_of(people), "area_stats", touched)
+        batch.groupBy("month", "area", "label").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(changes_path)
+        changes = spark.read.schema(_CHANGES).parquet(changes_path)
+        counts = changes
+        if batch_id:
+            counts = changes.unionByName(spark.read.schema(_CHANGES).parquet(counts_path(batch_id - 1)))
+        counts = counts.groupBy("month", "area", "label").agg(F.sum("n").alias("n")).where("n > 0")
+        counts.write.mode("overwrite").parquet(counts_path(batch_id))
+        touched = [r["month"] for r in changes.select("month").distinct().collect()]
+        if touched:
+            of_label = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0))
+            stats = spark.read.schema(_CHANGES).parquet(counts_path(batch_id)).where(F.col("month").isin(touched)).groupBy("month", "area").agg(
+                F.sum("n").alias("n_total"), of_label("female").alias("n_female"), of_label("unknown").alias("n_unknown")
+            )
+            output.replace_months(stats, "area_stats", touched)
 
     stream = spark.readStream.schema(schemas.ROSTER)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = stream.parquet(landing).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    people = attach_labels(with_first_name(active_at_snapshot(stream.parquet(landing))), lexicon, overrides)
+    changes = people.select("month", "email", *_KEPT).groupBy("month", "email").applyInPandasWithState(
+        _changes, _CHANGES, ", ".join(f"{c} string" for c in _KEPT), "update", GroupStateTimeout.NoTimeout
+    )
+    writer = changes.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

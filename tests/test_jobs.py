@@ -111,8 +111,10 @@ def test_area_stats_stream_survives_a_stop_while_storing(spark, sf0001, tmp_path
     def stopping(*args):
         calls.append(args)
         if len(calls) == 3:
-            # half of the batch's state is lost
-            for part in sorted((checkpoint / "state/batch_winners/batch=2").glob("month=*/*.parquet"))[::2]:
+            # the counts that the batch has just written are lost
+            parts = sorted((checkpoint / "counts/turn=0").glob("*.parquet"))
+            assert parts
+            for part in parts:
                 part.unlink()
             raise RuntimeError("stopped")
         return replace(*args)
