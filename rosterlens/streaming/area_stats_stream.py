@@ -38,8 +38,8 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     before = tuple(state.get) if state.exists else None
     best = before
     for rows in batches:
-        values = rows[list(_KEPT)].astype(object).where(rows[list(_KEPT)].notna(), None)
-        best = _best([*values.itertuples(index=False, name=None), *([best] if best else [])])
+        columns = ([v if isinstance(v, str) else None for v in rows[c]] for c in _KEPT)
+        best = _best([*zip(*columns, strict=True), *([best] if best else [])])
     if best != before:
         state.update(best)
         moves = [(key[0], row[0], row[-1], n) for row, n in ((before, -1), (best, 1)) if row and row[0] is not None]
