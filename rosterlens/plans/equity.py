@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.dates import parse_dotted_date
+from rosterlens.functions.dates import parse_dotted_date, year_of
 from rosterlens.functions.shares import ratio_pct
 from rosterlens.functions.text import split_roles
 from rosterlens.operators.labels import attach_labels, with_first_name
@@ -85,7 +85,7 @@ def hiring_odds(spark: SparkSession, folder: str) -> DataFrame:
     )
     date = F.when(F.col("deadline").isNull(), F.col("until")).otherwise(parse_dotted_date(F.col("deadline")))
     tables = best.join(hires, "posting_id").select(
-        F.year(date).alias("year"), F.col("n_total").alias("n"), "a",
+        year_of(date).alias("year"), F.col("n_total").alias("n"), "a",
         (F.col("n_female") - F.col("a")).alias("b"), (F.col("hired") - F.col("a")).alias("c"),
         (F.col("n_total") - F.col("n_female") - F.col("hired") + F.col("a")).alias("d"),
     )
@@ -133,7 +133,7 @@ def yearly_share_comparison(spark: SparkSession, folder: str) -> DataFrame:
     Staff are counted in the year's newest month; the labour market in its
     first quarter, over all statistics documents that have both counts.
     """
-    monthly = monthly_totals(spark, folder).withColumn("year", F.year("month"))
+    monthly = monthly_totals(spark, folder).withColumn("year", year_of(F.col("month")))
     staff = monthly.groupBy("year").agg(F.max_by("n_female", "month").alias("n_female"), F.max_by("n_total", "month").alias("n_total"))
     yearly = recruitment_yearly(spark, folder)
     offers = read_table(spark, folder, "admissions").where("n_total IS NOT NULL").distinct().groupBy("year").agg(F.sum("n_female").alias("n_female"), F.sum("n_total").alias("n_total"))

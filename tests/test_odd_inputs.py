@@ -34,10 +34,10 @@ def test_validation_gives_one_row_for_any_document(spark):
     checked = validate_documents(docs)
     got = {r.doc_id: (r.ok, r.n_values, r.n_null) for r in checked.collect()}
     assert got.keys() == bodies.keys()
-    assert {k for k, v in got.items() if v[0]} == {"array", "object"}
-    assert got["array"] == (True, 2, 1) and got["text cell"] == (False, 2, 0)
+    assert {k for k, v in got.items() if v[0]} == {"array", "object", "text cell"}
+    assert got["array"] == (True, 2, 1) and got["text cell"] == (True, 2, 0)
     cells = flatten_cells(checked.where("ok")).select("doc_id", "quarter", "value").collect()
-    assert {tuple(r) for r in cells} == {(k, *cell) for k in ("array", "object") for cell in (("a", 1.0), ("b", None))}
+    assert {tuple(r) for r in cells} == {(k, *cell) for k in ("array", "object", "text cell") for cell in (("a", 1.0), ("b", None))}
 
 
 def test_hires_without_a_posting_meet_the_posting_without_an_id(spark):
