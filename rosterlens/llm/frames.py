@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
@@ -56,3 +57,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             total += size
         if start < len(sizes):
             yield batch.slice(start)
+
+
+def own_names(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Let a stage that keeps all columns name its own with a leading underscore, whatever the documents' are called."""
+
+    @functools.wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [f"column{i}_" if c.startswith("_") else c for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), folder).toDF(*docs.columns)
+
+    return renamed

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.byte_hashes import LOWER, PrefixHashes, Words, mixed, text_bytes
-from rosterlens.llm.frames import slices, table
+from rosterlens.llm.frames import own_names, slices, table
 from rosterlens.operators.components import connected_components
 from rosterlens.session import RunTables
 
@@ -307,6 +307,7 @@ def _similar(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFra
     return pairs.join(first, "a").join(second, "b").select("a", "b", "ids", "weights", "other_ids", "other_weights").mapInArrow(compared, "a long, b long")
 
 
+@own_names
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: that with the least doc_id, or one without if none has any.
 

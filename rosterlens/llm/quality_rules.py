@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlens.llm.frames import table, vocabulary_folder
+from rosterlens.llm.frames import own_names, table, vocabulary_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
@@ -180,6 +180,7 @@ def with_quality(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
     return docs.withColumn("_quality", measured(F.col("text"), lang))
 
 
+@own_names
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the quality rules, with all their columns."""
     return with_quality(docs).where("_quality.kept").select(*[docs[c] for c in docs.columns])

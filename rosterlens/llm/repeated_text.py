@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.llm.byte_hashes import BASES, PrefixHashes, text_bytes
-from rosterlens.llm.frames import slices, table
+from rosterlens.llm.frames import own_names, slices, table
 from rosterlens.session import RunTables
 
 #: Bytes of a string that counts as repeated, and of the short strings that place it.
@@ -228,6 +228,7 @@ def _with_ranges(docs: DataFrame) -> DataFrame:
     return keyed.join(ranges, "_row", "left").drop("_row")
 
 
+@own_names
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without repeated passages, in all their other columns as they were; ``n_chars`` follows the text.
 

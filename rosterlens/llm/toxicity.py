@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.frames import stored, table
+from rosterlens.llm.frames import own_names, stored, table
 
 #: Labelled documents that the model is fitted on, at most; taken by a hash of their id.
 SAMPLE_ROWS = 10_000
@@ -146,6 +146,7 @@ def with_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return docs.withColumn("_severity", scored(F.col("text")))
 
 
+@own_names
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the severity model accepts, with all their columns."""
     model = fit_severity(docs, table(spark, folder, "labels"))
