@@ -9,6 +9,7 @@ and texts linked by a similarity of at least ``SIMILARITY`` form a group.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlens.functions.sizing import broadcast_if_small
 from rosterlens.llm.byte_hashes import LOWER, PrefixHashes, Words, mixed, text_bytes
 from rosterlens.llm.frames import own_names, slices, table
 from rosterlens.operators.components import connected_components
@@ -25,23 +27,19 @@ from rosterlens.session import RunTables
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair at the least similarity agrees in one of these bands with a probability of 0.9998.
 BANDS, BAND_SAMPLES = 16, 4
-#: The frequencies of shingles in at least this share of the documents are sent to every task, those of
-#: others joined. So at most (shingles per document / share) are sent, whatever the corpus size.
-COMMON_SHARE = 0.01
+#: Shingles of the texts whose samples are drawn together, and of all texts in one range of hashes counted together.
+BLOCK_SHINGLES, RANGE_SHINGLES = 1 << 20, 1 << 22
 #: Buckets of up to so many texts are compared in all pairs; larger ones with a central text first.
 SMALL_BUCKET = 6
 
 _rng = np.random.default_rng(20)
 #: Draws of the sampling scheme by 16 bits of a hash: two Gamma(2, 1) and a uniform variable.
-R, C, BETA = _rng.gamma(2, 1, 1 << 16), _rng.gamma(2, 1, 1 << 16), _rng.random(1 << 16)
+R, LOG_C, BETA = _rng.gamma(2, 1, 1 << 16), np.log(_rng.gamma(2, 1, 1 << 16)), _rng.random(1 << 16)
 FACTORS = mixed(np.arange(1, BANDS * BAND_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each text its distinct shingles: text number, shingle (32 bits), occurrences; and a hash of each text's words.
-
-    A text of one to four words is one shingle; without words it has none and hash 0.
-    """
+def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text, their hashes, their places in the text, and for each text a hash of its words in order."""
     data, starts = text_bytes(texts)
     data = LOWER[data]
     words = Words.of(data, starts)
@@ -50,6 +48,15 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     nth = np.arange(len(hashes)) - first[words.text]
     total = np.append(np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ mixed(nth.astype(np.uint64) + np.uint64(1)))))
     keys = total[np.append(first[1:], len(hashes))] - total[first]
+    return words, hashes, nth, keys.view(np.int64)
+
+
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each text its distinct shingles: text number, shingle (32 bits), occurrences; and a hash of each text's words.
+
+    A text of fewer words is one shingle, a text without words none.
+    """
+    words, hashes, nth, keys = hashed_words(texts)
     whole = np.zeros(len(hashes), np.uint64)
     full = np.zeros(len(hashes), bool)
     for i in range(SHINGLE_WORDS):
@@ -61,46 +68,33 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     full |= nth == 0
     packed = words.text[full].astype(np.uint64) << np.uint64(32) | mixed(whole[full]) >> np.uint64(32)
     unique, counts = np.unique(packed, return_counts=True)
-    return (unique >> np.uint64(32)).astype(np.int64), unique & np.uint64(0xFFFFFFFF), counts, keys.view(np.int64)
-
+    return (unique >> np.uint64(32)).astype(np.int64), unique & np.uint64(0xFFFFFFFF), counts, keys
 
-class Weights:
-    """TF-IDF weights from the document frequencies of shingles; those not in ``common`` count as in one document."""
 
-    def __init__(self, common: dict[int, int], documents: int) -> None:
-        self.ids = np.array(sorted(common), np.uint64)
-        self.values = np.log1p(documents / np.array([common[i] for i in sorted(common)], float))
-        self.rare = float(np.log1p(max(documents, 1)))
+def tf_idf(counts: np.ndarray, frequencies: np.ndarray, documents: int) -> np.ndarray:
+    """Weights of shingles that occur ``counts`` times in a text and in ``frequencies`` of all documents."""
+    return (np.log1p(documents / frequencies) * counts).astype(np.float32)
 
-    def of(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = np.full(len(ids), self.rare)
-        if len(self.ids):
-            place = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-            known = self.ids[place] == ids
-            weights[known] = self.values[place[known]]
-        return weights * counts
 
-
-def ordered_draws(weights: np.ndarray | float, draw: np.ndarray) -> np.ndarray:
+def ordered_draws(log_weights: np.ndarray | float, draw: np.ndarray) -> np.ndarray:
     """The sampling scheme's value for each weight as an integer in the same order, in the upper 32 bits."""
-    r = R[draw]
-    log_y = r * (np.floor(np.log(weights) / r + BETA[draw]) - BETA[draw])
-    bits = (np.log(C[draw]) - log_y - r).astype(np.float32).view(np.uint32)
+    r, beta = R[draw], BETA[draw]
+    log_y = r * (np.floor(log_weights / r + beta) - beta)
+    bits = (LOG_C[draw] - log_y - r).astype(np.float32).view(np.uint32)
     return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64) << np.uint64(32)
 
 
-def sample_bands(text: np.ndarray, ids: np.ndarray, weights: np.ndarray, rare: float, texts: int) -> np.ndarray:
-    """Hashes of ``BANDS`` bands of samples for each text; texts without shingles get zeros."""
-    first = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
-    usual = ordered_draws(rare, np.arange(1 << 16))
+def sample_bands(text: np.ndarray, ids: np.ndarray, weights: np.ndarray, rare: np.float32, texts: int) -> np.ndarray:
+    """Hashes of ``BANDS`` bands of samples for each text; most weights are ``rare``."""
+    first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+    usual = ordered_draws(np.log(float(rare)), np.arange(1 << 16))
     other = np.flatnonzero(weights != rare)
+    logs = np.log(weights[other].astype(float))
     spread, out = mixed(ids), np.zeros((texts, BANDS), np.uint64)
-    if not len(first):
-        return out
     for k, factor in enumerate(FACTORS):
         draw = (spread * factor) >> np.uint64(48)
         values = usual[draw]
-        values[other] = ordered_draws(weights[other], draw[other])
+        values[other] = ordered_draws(logs, draw[other])
         # the sample is the shingle with the least value; both together, so that the drawn value counts too
         least = np.minimum.reduceat(values | ids, first)
         band = k // BAND_SAMPLES
@@ -112,69 +106,131 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     """Similarity of two texts, given as sorted shingles and their weights."""
     place = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
     both = b[0][place] == a[0]
-    shared = np.minimum(a[1][both], b[1][place[both]]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - shared))
+    shared = np.minimum(a[1][both], b[1][place[both]]).sum(dtype=float)
+    return float(shared / (a[1].sum(dtype=float) + b[1].sum(dtype=float) - shared))
+
+
+def _keyed_rows(rows: DataFrame) -> DataFrame:
+    """doc_id, row, text_key, words: the hash of the text's words and their number in place of the text."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words, _, _, keys = hashed_words(batch.column("text"))
+            many = np.bincount(words.text, minlength=len(batch))
+            columns = [batch.column("doc_id"), batch.column("row"), pa.array(keys), pa.array(many, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "text_key", "words"])
+
+    return rows.mapInArrow(keyed, rows.select("doc_id", "row").selectExpr("*", "0L AS text_key", "0L AS words").schema)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones: the zeros of small numbers compress away."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def listed_shingles(rows: DataFrame) -> DataFrame:
-    """``rows`` with text_key, ids and counts, the hash of the text's words and its shingles, in place of the text."""
-    kept = [c for c in rows.columns if c != "text"]
-    schema = rows.select(*kept).selectExpr("*", "0L AS text_key", "array(0) AS ids", "array(0) AS counts").schema
+def _blocks_of_texts(rows: DataFrame, blocks: int) -> DataFrame:
+    """block, text_key, copies, ids, counts: the shingles of each different text, once for each partition of ``rows``.
+
+    Copies of a text meet in one block. Further ones in a partition only add to
+    ``copies``, so a text of a third of all rows is sent once by each partition.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in slices(batches, "text"):
             text, ids, counts, keys = shingles(batch.column("text"))
-            ends = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.uint32).view(np.int32))) for x in (ids, counts)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(keys), *lists], names=[*kept, "text_key", "ids", "counts"])
+            ends = np.searchsorted(text, np.arange(len(batch) + 1))
+            different, first, copies = (x[1:] if 0 in keys else x for x in _counted_keys(keys))
+            new = [k not in sent for k in different.tolist()]
+            sent.update(different.tolist())
+            lists = [[x[ends[i] : ends[i + 1]].astype("<u4").tobytes() if n else b"" for i, n in zip(first, new, strict=True)] for x in (ids, counts)]
+            columns = [pa.array((mixed(different.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)), pa.array(different), pa.array(copies, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x, pa.binary()) for x in lists)], names=["block", "text_key", "copies", "ids", "counts"])
 
-    return rows.mapInArrow(listed, schema)
+    return rows.select("text").mapInArrow(listed, "block long, text_key long, copies long, ids binary, counts binary")
 
 
-def document_frequencies(texts: DataFrame) -> DataFrame:
-    """shingle, n: in how many of ``texts`` each shingle of their ``ids`` occurs."""
+def _counted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, the place of the first of each, and how many there are; texts without words (key 0) come first."""
+    unique, first, counts = np.unique(keys.view(np.uint64), return_index=True, return_counts=True)
+    return unique.view(np.int64), first, counts
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, counts = np.unique(batch.column("ids").flatten().to_numpy(), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"shingle": pa.array(ids, pa.int32()), "n": pa.array(counts, pa.int64())})
 
-    return texts.select("ids").mapInArrow(count, "shingle int, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+class Block:
+    """The different texts of one block, and the different shingles in them."""
 
+    def __init__(self, rows: pa.Table) -> None:
+        keys, copies = (rows[c].to_numpy() for c in ("text_key", "copies"))
+        size = pa.compute.binary_length(rows["ids"]).to_numpy()
+        order = np.lexsort((-size, keys))
+        first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+        self.keys, self.copies = keys[order[first]], np.add.reduceat(copies[order], first)
+        self.ids, self.counts = (_joined(rows[c].take(pa.array(order[first]))) for c in ("ids", "counts"))
+        self.ends = np.append(0, np.cumsum(size[order[first]] // 4))
+        self.text = np.repeat(np.arange(len(first)), np.diff(self.ends))
+        self.different, self.place = np.unique(self.ids, return_inverse=True)
 
-def _weighted_texts(texts: DataFrame, tables: RunTables) -> DataFrame:
-    """text_key, ids, weights, bands: the shingles of each different text with their TF-IDF weights, and its samples."""
-    documents = texts.count()
-    frequencies = tables.store(document_frequencies(texts).where("n > 1"), "frequencies")
-    common = F.col("n") >= COMMON_SHARE * documents
-    sent = frequencies.where(common)
-    weights = texts.sparkSession.sparkContext.broadcast(Weights({r["shingle"] & 0xFFFFFFFF: r["n"] for r in sent.collect()}, documents))
-    different = tables.store(texts.where("text_key <> 0").select("text_key", "ids", "counts").dropDuplicates(["text_key"]), "different-texts")
-    joined = different.select("text_key", F.explode("ids").alias("shingle")).join(F.broadcast(sent.select("shingle")), "shingle", "left_anti")
-    joined = joined.join(frequencies.where(~common), "shingle").groupBy("text_key").agg(F.collect_list(F.struct("shingle", "n")).alias("found"))
-    joined = different.join(joined, "text_key", "left").select("text_key", "ids", "counts", F.col("found.shingle").alias("shared"), F.col("found.n").alias("n"))
+    def frequencies(self) -> np.ndarray:
+        """In how many documents of the block each different shingle occurs."""
+        return np.bincount(self.place, self.copies[self.text])
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(i, 256) for i in range(0, len(whole), 256)):
-                text, other = (_numbers(batch.column(c)) for c in ("ids", "shared"))
-                ids, counts, shared = (batch.column(c).flatten().to_numpy().view(np.uint32).astype(np.uint64) for c in ("ids", "counts", "shared"))
-                values = weights.value.of(ids, counts)
-                place = np.searchsorted(text << np.uint64(32) | ids, other << np.uint64(32) | shared)
-                values[place] = np.log1p(documents / batch.column("n").flatten().to_numpy()) * counts[place]
-                bands = sample_bands(text.astype(np.int64), ids, values, weights.value.rare, len(batch)).view(np.int64)
-                ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
-                lists = [(ends, ids.astype(np.uint32).view(np.int32)), (ends, values), (np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())]
-                columns = [pa.ListArray.from_arrays(pa.array(e), pa.array(x)) for e, x in lists]
-                yield pa.RecordBatch.from_arrays([batch.column("text_key"), *columns], names=["text_key", "ids", "weights", "bands"])
 
-    return joined.mapInArrow(signed, "text_key long, ids array<int>, weights array<double>, bands array<long>")
+def _joined(lists: pa.ChunkedArray | pa.Array, kind: str = "<u4") -> np.ndarray:
+    return np.frombuffer(b"".join(lists.to_pylist()), kind)
+
 
+def _weighted_texts(rows: DataFrame, documents: int, words: int) -> DataFrame:
+    """text_key, ids, weights, bands: the shingles of each different text with their TF-IDF weights, and its samples.
 
-def _numbers(lists: pa.ListArray) -> np.ndarray:
-    """For each value in ``lists`` the number of its list."""
-    lengths = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(lists), dtype=np.uint64), lengths)
+    Each block of texts sends its different shingles with their counts to the
+    tasks that add them up, by ranges of hashes, and gets the sums back in the
+    same order. So a common shingle costs a block one entry, and no shingle
+    is ever a row.
+    """
+    blocks, ranges = words // BLOCK_SHINGLES + 1, words // RANGE_SHINGLES + 1
+    rare = tf_idf(np.ones(1), np.ones(1), documents)[0]
+
+    def count(block: pa.Table) -> pa.Table:
+        texts = Block(block)
+        found = texts.frequencies()
+        ends = np.searchsorted(texts.different.astype(np.uint64) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+        parts = [(i, slice(ends[i], ends[i + 1])) for i in range(ranges) if ends[i] < ends[i + 1]]
+        return pa.table({
+            "range": pa.array([i for i, _ in parts], pa.int64()),
+            "block": pa.array([block["block"][0].as_py()] * len(parts), pa.int64()),
+            "ids": pa.array([packed(np.diff(texts.different[part], prepend=np.uint32(0))) for _, part in parts], pa.binary()),
+            "n": pa.array([packed(found[part] - 1) for _, part in parts], pa.binary()),
+        })
+
+    def add(parts: pa.Table) -> pa.Table:
+        ids = [np.cumsum(unpacked(x), dtype=np.uint32) for x in parts["ids"].to_pylist()]
+        n = np.concatenate([unpacked(x) for x in parts["n"].to_pylist()]) + 1.0
+        _, place = np.unique(np.concatenate(ids), return_inverse=True)
+        total = np.bincount(place, n)[place]
+        back = np.split(total - 1, np.cumsum([len(x) for x in ids])[:-1])
+        return parts.select(["block", "range"]).append_column("n", pa.array([packed(x) for x in back], pa.binary()))
+
+    def sample(block: pa.Table, sums: pa.Table) -> pa.Table:
+        texts = Block(block)
+        found = np.concatenate([unpacked(x) for x in sums.sort_by("range")["n"].to_pylist()]) + 1.0
+        weights = tf_idf(texts.counts, found[texts.place], documents)
+        bands = []
+        for i in range(0, len(texts.keys), 256):
+            many = min(256, len(texts.keys) - i)
+            part = slice(texts.ends[i], texts.ends[i + many])
+            bands.append(sample_bands(texts.text[part] - i, texts.ids[part].astype(np.uint64), weights[part], rare, many))
+        lists = [[x[a:b].tobytes() for a, b in itertools.pairwise(texts.ends)] for x in (texts.ids, weights)]
+        bands = pa.ListArray.from_arrays(pa.array(np.arange(0, len(texts.keys) * BANDS + 1, BANDS, dtype=np.int32)), pa.array(np.concatenate(bands).view(np.int64).ravel()))
+        return pa.table({"text_key": texts.keys, "ids": pa.array(lists[0], pa.binary()), "weights": pa.array(lists[1], pa.binary()), "bands": bands})
+
+    texts = _blocks_of_texts(rows, blocks)
+    sums = texts.groupBy("block").applyInArrow(count, "range long, block long, ids binary, n binary")
+    sums = sums.groupBy("range").applyInArrow(add, "block long, range long, n binary")
+    return texts.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(sample, "text_key long, ids binary, weights binary, bands array<long>")
 
 
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -198,12 +254,14 @@ def _placed(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``duplicate_groups`` with row, the key of each row, and kept, the key of the row that stands for its group."""
     tables = RunTables(docs.sparkSession, "near-duplicates")
     rows = docs.select("doc_id", "text", _row_key().alias("row"))
-    signatures = tables.store(listed_shingles(rows), "shingles")
-    texts = tables.store(_weighted_texts(signatures, tables), "weighted-texts")
+    signatures = tables.store(_keyed_rows(rows), "rows")
+    size = signatures.agg(F.count("*").alias("documents"), F.coalesce(F.sum("words"), F.lit(0)).alias("words")).first()
+    texts = tables.store(_weighted_texts(rows, size.documents, size.words), "weighted-texts")
     members = tables.store(texts.select("text_key", F.posexplode("bands").alias("band", "value")).select("text_key", F.xxhash64("band", "value").alias("bucket")), "members")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = tables.store(members.join(sizes, "bucket"), "shared-buckets")
-    vectors = tables.store(texts.select("text_key", "ids", "weights").join(members.select("text_key").distinct(), "text_key", "left_semi"), "vectors")
+    shared = tables.store(members.select("text_key").distinct(), "sharing-texts")
+    vectors = tables.store(texts.select("text_key", "ids", "weights").join(broadcast_if_small(shared), "text_key", "left_semi"), "vectors")
 
     small = members.where(F.col("size") <= SMALL_BUCKET)
     small = small.groupBy("bucket").agg(F.sort_array(F.collect_list("text_key")).alias("keys"))
@@ -269,8 +327,8 @@ def _possible_pairs(texts: DataFrame, vectors: DataFrame, similarity: float) ->
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 256) for i in range(0, len(whole), 256)):
-                ids, values = (batch.column(c).flatten().to_numpy() for c in ("ids", "weights"))
-                text = _numbers(batch.column("ids")).astype(np.int64)
+                ids, values = _joined(batch.column("ids"), "<i4"), _joined(batch.column("weights"), "<f4").astype(float)
+                text = np.repeat(np.arange(len(batch)), pa.compute.binary_length(batch.column("ids")).to_numpy() // 4)
                 totals = np.bincount(text, values, len(batch))
                 columns = [batch.column(c).take(pa.array(text)) for c in ("text_key", "component", "outside")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(ids), pa.array(values), pa.array(totals[text])], names=["text_key", "component", "outside", "shingle", "weight", "total"])
@@ -298,8 +356,8 @@ def _similar(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFra
             columns = [batch.column(c) for c in ("ids", "weights", "other_ids", "other_weights")]
             alike = []
             for row in zip(*columns, strict=True):
-                ids, values, other_ids, other_values = (x.values.to_numpy() for x in row)
-                alike.append(weighted_jaccard((ids.view(np.uint32), values), (other_ids.view(np.uint32), other_values)) >= similarity)
+                ids, values, other_ids, other_values = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, ("<u4", "<f4") * 2, strict=True))
+                alike.append(weighted_jaccard((ids, values), (other_ids, other_values)) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     first = vectors.withColumnRenamed("text_key", "a")

@@ -255,8 +255,9 @@ def test_different_texts_without_an_id_or_with_one_id_are_kept(spark):
 
 
 def test_a_passage_of_many_documents_weighs_little(spark, monkeypatch):
-    # a made-up licence in 18 of 40 documents, each with a few words of its own
-    monkeypatch.setattr(near_duplicates, "COMMON_SHARE", 0.5)
+    # a made-up licence in 18 of 40 documents, each with a few words of its own; several blocks and ranges
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    monkeypatch.setattr(near_duplicates, "RANGE_SHINGLES", 900)
     licence = words(30, 100, 5000)
     texts = [licence + [f"own{i}x{k}" for k in range(5)] if i < 18 else words(40 + i, 100, 5000) for i in range(40)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
@@ -273,9 +274,10 @@ def test_near_duplicate_links_equal_those_of_all_pairs(spark):
             edits = {rng.randrange(200) for _ in range(rng.randrange(8))}
             texts.append(" ".join(f"new{rng.random()}" if i in edits else w for i, w in enumerate(base)))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    weights = near_duplicates.Weights(collections.Counter(near_duplicates.shingles(pa.array(texts))[1].tolist()), len(texts))
     text, ids, counts, _ = near_duplicates.shingles(pa.array(texts))
-    vectors = [(ids[text == i], weights.of(ids[text == i], counts[text == i])) for i in range(len(texts))]
+    frequency = collections.Counter(ids.tolist())
+    weights = near_duplicates.tf_idf(counts, np.array([frequency[i] for i in ids.tolist()]), len(texts))
+    vectors = [(ids[text == i], weights[text == i]) for i in range(len(texts))]
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if near_duplicates.weighted_jaccard(vectors[a], vectors[b]) >= near_duplicates.SIMILARITY:
