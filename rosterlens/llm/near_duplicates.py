@@ -188,8 +188,8 @@ def _weighted_texts(rows: DataFrame, documents: int, words: int) -> DataFrame:
 
     Each block of texts sends its different shingles with their counts to the
     tasks that add them up, by ranges of hashes, and gets the sums back in the
-    same order. So a common shingle costs a block one entry, and no shingle
-    is ever a row.
+    same order. So a common shingle costs a block one entry, not a row for
+    each text.
     """
     blocks, ranges = words // BLOCK_SHINGLES + 1, words // RANGE_SHINGLES + 1
     rare = tf_idf(np.ones(1), np.ones(1), documents)[0]
