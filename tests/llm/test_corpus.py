@@ -244,6 +244,17 @@ def test_near_duplicates_are_grouped(spark):
     assert {r.doc_id: r.n_joining_links for r in got} == {1: 1, 2: 1, 3: 0, 4: 1, 5: 0, 6: 0}
 
 
+def test_texts_without_words_are_one_group(spark):
+    docs = spark.createDataFrame([(3, None), (2, ""), (5, " \n")], "doc_id long, text string")
+    assert {(r.doc_id, r.group_id) for r in near_duplicates.duplicate_groups(docs).collect()} == {(3, 2), (2, 2), (5, 2)}
+
+
+def test_packed_numbers_come_back():
+    numbers = np.array([0, 1, 255, 256, 70_000, 2**32 - 1], np.uint32)
+    assert near_duplicates.unpacked(near_duplicates.packed(numbers)).tolist() == numbers.tolist()
+    assert near_duplicates.unpacked(near_duplicates.packed(numbers[:0])).tolist() == []
+
+
 def test_different_texts_without_an_id_or_with_one_id_are_kept(spark):
     texts = [" ".join(words(seed, 60, 5000)) for seed in range(20, 26)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4]), (None, None), (7, texts[5])]
