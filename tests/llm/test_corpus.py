@@ -324,6 +324,35 @@ def test_next_byte_probabilities_add_up():
     assert np.allclose((10.0 ** tree.scores.astype(float)).sum(axis=1), 1, atol=1e-4)
 
 
+def test_context_scores_add_up_and_keep_rare_contexts():
+    text = np.frombuffer(b"abracadabra " * 50000 + b"zyxwvut", np.uint8)
+    grams, counts = language_model.count_contexts(text, np.array([0, len(text)]))
+    byte = np.arange(256)
+    short = language_model.ContextTree.of([(np.zeros(1, np.int64), np.bincount(text, minlength=256)[None].astype(np.float32))])
+
+    def scores(context):
+        asked = int.from_bytes(context) << 8 | byte
+        keys = np.union1d(grams, asked)
+        found = np.zeros(len(keys), np.int64)
+        found[np.searchsorted(keys, grams)] = counts
+        return language_model.context_scores(keys, found, short)[np.searchsorted(keys, asked)]
+
+    for context in (b"racada", b"zyxwvu", b"??????"):
+        assert np.isclose((10.0 ** scores(context)).sum(), 1, atol=1e-4)
+    # seen once in 600,000 bytes, and still a better guess than the share of t among all bytes
+    assert scores(b"zyxwvu")[ord("t")] > -3
+
+
+def test_held_out_texts_score_above_the_word_model(spark):
+    # phrases of made-up words, each found a few times in the corpus
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvy", k=6))
+    phrases = [f"{word()} {word()} {word()}" for _ in range(10000)]
+    rows = [(i, " ".join(rng.choices(phrases, k=80))) for i in range(600)]
+    got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert got and all(r.score > r.base_score for r in got)
+
+
 @pytest.mark.parametrize("operator", [quality_rules.with_quality, near_duplicates.duplicate_groups, repeated_text.measure_repeated_text, language_model.score_documents])
 def test_odd_and_missing_rows(odd_docs, operator):
     assert operator(odd_docs).count() == odd_docs.count()
