@@ -1,49 +1,25 @@
 """Area counts kept current while roster rows arrive as a stream.
 
 Rows of a month may arrive in any number of micro-batches and out of month
-order. Spark keeps the winning membership of every (month, e-mail) as keyed
-state. When a better one arrives, the person moves: one less in the old
-group, one more in the new. Those changes are added to the counts so far, a
-small table with a row for each month, area and label. So a batch costs as much as its
-own rows, however many came before it.
+order. Each batch leaves the best membership of every (month, e-mail) that it
+brings, under the checkpoint. Then the months that it touches are counted
+again from what all batches left for them. So a batch costs as much as its
+own months, and no other month is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rosterlens import schemas
 from rosterlens.operators.labels import attach_labels, with_first_name
-from rosterlens.operators.roster import DEDUP_TIE_BREAK, active_at_snapshot
+from rosterlens.operators.roster import DEDUP_TIE_BREAK, active_at_snapshot, keep_first_per_email
+from rosterlens.plans.roster import area_stats_of
 from rosterlens.warehouse import Warehouse
 
-_KEPT = ("area", *DEDUP_TIE_BREAK, "label")
-_CHANGES = "month date, area string, label string, n long"
-
-
-def _best(rows: list[tuple]) -> tuple:
-    """The winner among rows of ``_KEPT``: the greatest area, then the least of the other columns; nulls come last."""
-    area = max((row[0] for row in rows if row[0] is not None), default=None)
-    return min((row for row in rows if row[0] == area), key=lambda row: [(value is None, value) for value in row[1:]])
-
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update the winner of one (month, e-mail); tells which group lost and which gained a person."""
-    before = tuple(state.get) if state.exists else None
-    best = before
-    for rows in batches:
-        columns = ([v if isinstance(v, str) else None for v in rows[c]] for c in _KEPT)
-        best = _best([*zip(*columns, strict=True), *([best] if best else [])])
-    if best != before:
-        state.update(best)
-        moves = [(key[0], row[0], row[-1], n) for row, n in ((before, -1), (best, 1)) if row and row[0] is not None]
-        yield pd.DataFrame(moves, columns=["month", "area", "label", "n"])
+_KEPT = schemas.struct_of(("month", schemas.D), *[(c, schemas.S) for c in ("email", "area", *DEDUP_TIE_BREAK)])
 
 
 def start_area_stats_stream(
@@ -58,36 +34,29 @@ def start_area_stats_stream(
 ) -> StreamingQuery:
     """Start the stream of roster files in ``landing``; counts go to ``output``'s area_stats.
 
-    The counts so far lie below the checkpoint in two folders that batches
-    write in turn. A batch that is repeated after a stop starts again from the
-    folder of the one before it, so it counts nothing twice.
+    What a batch leaves lies in a folder of its own below the checkpoint. A
+    batch that is repeated after a stop replaces that folder, so it counts
+    nothing twice.
     """
-    changes_path = f"{checkpoint.rstrip('/')}/counts/changes"
-    counts_path = lambda batch_id: f"{checkpoint.rstrip('/')}/counts/turn={batch_id % 2}"
+    kept_path, counts_path = (f"{checkpoint.rstrip('/')}/{name}" for name in ("kept", "counts"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("month", "area", "label").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(changes_path)
-        changes = spark.read.schema(_CHANGES).parquet(changes_path)
-        counts = changes
-        if batch_id:
-            counts = changes.unionByName(spark.read.schema(_CHANGES).parquet(counts_path(batch_id - 1)))
-        counts = counts.groupBy("month", "area", "label").agg(F.sum("n").alias("n")).where("n > 0")
-        counts.write.mode("overwrite").parquet(counts_path(batch_id))
-        touched = [r["month"] for r in changes.select("month").distinct().collect()]
+        # The rows come sorted by month from the deduplication, so a read of some months skips the rest of each file.
+        keep_first_per_email(batch).write.mode("overwrite").parquet(f"{kept_path}/batch={batch_id}")
+        brought = spark.read.schema(_KEPT).parquet(f"{kept_path}/batch={batch_id}")
+        touched = [r["month"] for r in brought.select("month").distinct().collect()]
         if touched:
-            of_label = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0))
-            stats = spark.read.schema(_CHANGES).parquet(counts_path(batch_id)).where(F.col("month").isin(touched)).groupBy("month", "area").agg(
-                F.sum("n").alias("n_total"), of_label("female").alias("n_female"), of_label("unknown").alias("n_unknown")
-            )
-            output.replace_months(stats, "area_stats", touched)
+            kept = spark.read.schema(_KEPT).parquet(kept_path).where(F.col("month").isin(touched))
+            people = attach_labels(with_first_name(keep_first_per_email(kept)), lexicon, overrides)
+            # Counted once and stored, in two folders that batches write in turn.
+            turn = f"{counts_path}/turn={batch_id % 2}"
+            area_stats_of(people).write.mode("overwrite").parquet(turn)
+            output.replace_months(spark.read.schema(schemas.AREA_STATS).parquet(turn), "area_stats", touched)
 
     stream = spark.readStream.schema(schemas.ROSTER)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    people = attach_labels(with_first_name(active_at_snapshot(stream.parquet(landing))), lexicon, overrides)
-    changes = people.select("month", "email", *_KEPT).groupBy("month", "email").applyInPandasWithState(
-        _changes, _CHANGES, ", ".join(f"{c} string" for c in _KEPT), "update", GroupStateTimeout.NoTimeout
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    rows = active_at_snapshot(stream.parquet(landing)).select(_KEPT.fieldNames())
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
