@@ -331,7 +331,7 @@ def test_context_scores_add_up_and_keep_rare_contexts():
     short = language_model.ContextTree.of([(np.zeros(1, np.int64), np.bincount(text, minlength=256)[None].astype(np.float32))])
 
     def scores(context):
-        asked = int.from_bytes(context) << 8 | byte
+        asked = int.from_bytes(context[-language_model.DEPTH :]) << 8 | byte
         keys = np.union1d(grams, asked)
         found = np.zeros(len(keys), np.int64)
         found[np.searchsorted(keys, grams)] = counts
