@@ -4,7 +4,9 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterlens.operators import people
 from rosterlens.plans import dashboard, erasure, refresh
 from rosterlens.warehouse import Warehouse
 from tests.helpers import d, rows_of, write_tables
@@ -120,3 +122,21 @@ def test_publication_shows_what_changed(spark, warehouse, lookups, tmp_path):
     run = lambda: rows_of(dashboard.monthly_publication(warehouse, exports(spark, team(MAR, "South", 11)), folder, "figures_of_test"), "chart", "x", "series", "old_value", "new_value")
     assert run() == [("areas", "North", "female_pct", 100.0, None), ("areas", "North", "unknown_pct", 0.0, None), ("roles", "2024-03-01", "Utvikler", None, 100.0)]
     assert run() == []
+
+
+def test_stored_people_are_exchanged_once(spark, warehouse, lookups, monkeypatch):
+    # made-up memberships: shared addresses, and many rows without one
+    rows = [member(f"P{i}", month, area=f"Area {i % 5}")[:10] + (None if i % 3 == 0 else f"{i % 40}@example.org", "2020-01-01", None, month) for month in (JAN, FEB, MAR) for i in range(200)]
+    roster = warehouse.replace(spark.createDataFrame(rows, stored_schema("roster")), "roster")
+    inputs = people.RosterInputs(roster, *lookups)
+    gathered = people.build_people(inputs, gathered=True)
+    parts = gathered.select("month", F.spark_partition_id()).distinct().count()
+    assert parts <= 3 + gathered.rdd.getNumPartitions() - 1
+
+    hinted, hint = [], type(gathered).hint
+    monkeypatch.setattr(type(gathered), "hint", lambda df, *given: hinted.append(df.columns) or hint(df, *given))
+    refresh.rebuild_derived(warehouse, *lookups)
+    assert hinted and stored_schema("people").fieldNames() not in hinted
+    columns = stored_schema("people").fieldNames()
+    stored = rows_of(warehouse.read("people"), *columns)
+    assert stored == rows_of(people.build_people(inputs), *columns) and len(stored) == 3 * (40 + 1)
