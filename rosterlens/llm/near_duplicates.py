@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.sizing import broadcast_if_small
-from rosterlens.llm.byte_hashes import LOWER, PrefixHashes, Words, mixed, text_bytes
+from rosterlens.llm.byte_hashes import LOWER, Words, mixed, text_bytes
 from rosterlens.llm.frames import own_names, slices, table
 from rosterlens.operators.components import connected_components
 from rosterlens.session import RunTables
@@ -29,6 +29,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SAMPLES = 16, 4
 #: Shingles of the texts whose samples are drawn together, and of all texts in one range of hashes counted together.
 BLOCK_SHINGLES, RANGE_SHINGLES = 1 << 20, 1 << 22
+#: Shingles of a range whose counts are added up at once.
+SUMMED_SHINGLES = 1 << 19
 #: Buckets of up to so many texts are compared in all pairs; larger ones with a central text first.
 SMALL_BUCKET = 6
 
@@ -43,7 +45,7 @@ def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.nda
     data, starts = text_bytes(texts)
     data = LOWER[data]
     words = Words.of(data, starts)
-    hashes = PrefixHashes.of(data).part(words.start, words.end)
+    hashes = words.hashes(data)
     first = np.searchsorted(words.text, np.arange(len(texts)))
     nth = np.arange(len(hashes)) - first[words.text]
     total = np.append(np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ mixed(nth.astype(np.uint64) + np.uint64(1)))))
@@ -128,10 +130,31 @@ def packed(numbers: np.ndarray) -> bytes:
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
+def unpacked(data: bytes | pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def added_up(ids: list[np.ndarray], further: list[np.ndarray]) -> list[np.ndarray]:
+    """For each block's sorted shingles, in how many documents of all blocks each occurs besides one.
+
+    ``further`` has the same for the documents of the block alone.
+    """
+    steps = sum(map(len, ids)) // SUMMED_SHINGLES + 1
+    low, high = min(int(x[0]) for x in ids), max(int(x[-1]) for x in ids)
+    edges = np.array([low + (high - low) * i // steps for i in range(1, steps)], np.uint32)
+    ends = [[0, *np.searchsorted(x, edges).tolist(), len(x)] for x in ids]
+    out = [np.empty(len(x), np.uint32) for x in ids]
+    for step in range(steps):
+        parts = [slice(*x[step : step + 2]) for x in ends]
+        _, place = np.unique(np.concatenate([x[part] for x, part in zip(ids, parts, strict=True)]), return_inverse=True)
+        total = np.bincount(place, np.concatenate([x[part] for x, part in zip(further, parts, strict=True)]) + 1.0)[place] - 1
+        at = 0
+        for x, part in zip(out, parts, strict=True):
+            x[part] = total[at : at + part.stop - part.start]
+            at += part.stop - part.start
+    return out
+
+
 def _blocks_of_texts(rows: DataFrame, blocks: int) -> DataFrame:
     """block, text_key, copies, ids, counts: the shingles of each different text, once for each partition of ``rows``.
 
@@ -207,12 +230,9 @@ def _weighted_texts(rows: DataFrame, documents: int, words: int) -> DataFrame:
         })
 
     def add(parts: pa.Table) -> pa.Table:
-        ids = [np.cumsum(unpacked(x), dtype=np.uint32) for x in parts["ids"].to_pylist()]
-        n = np.concatenate([unpacked(x) for x in parts["n"].to_pylist()]) + 1.0
-        _, place = np.unique(np.concatenate(ids), return_inverse=True)
-        total = np.bincount(place, n)[place]
-        back = np.split(total - 1, np.cumsum([len(x) for x in ids])[:-1])
-        return parts.select(["block", "range"]).append_column("n", pa.array([packed(x) for x in back], pa.binary()))
+        ids = [np.cumsum(unpacked(x.as_buffer()), dtype=np.uint32) for x in parts["ids"]]
+        sums = added_up(ids, [unpacked(x.as_buffer()) for x in parts["n"]])
+        return parts.select(["block", "range"]).append_column("n", pa.array([packed(x) for x in sums], pa.binary()))
 
     def sample(block: pa.Table, sums: pa.Table) -> pa.Table:
         texts = Block(block)

@@ -31,8 +31,8 @@ from rosterlens.session import RunTables
 LENGTH, SHORT = 200, 50
 #: Stretches with one hash that are sorted together; more are split by where the short string lies.
 TOGETHER = 2000
-#: Bytes whose suffixes are sorted at once.
-POOL_BYTES = 2 << 20
+#: Bytes whose strings are hashed, and whose suffixes are sorted, at once; each byte takes about a hundred in memory.
+HASHED_BYTES = POOL_BYTES = 1 << 19
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -142,7 +142,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     tables = RunTables(docs.sparkSession, "repeated-text")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", HASHED_BYTES):
             text, start, size, least, whole, again = stretches(*text_bytes(batch.column("text")))
             rows = batch.column("row").take(pa.array(text))
             yield pa.RecordBatch.from_arrays([rows, *(pa.array(x, pa.int32()) for x in (start, size)), pa.array(least), pa.array(whole), pa.array(again.astype(bool))], names=["row", "start", "size", "least", "whole", "again"])

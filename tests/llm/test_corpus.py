@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -255,6 +256,28 @@ def test_packed_numbers_come_back():
     assert near_duplicates.unpacked(near_duplicates.packed(numbers[:0])).tolist() == []
 
 
+def test_hashing_words_takes_little_memory():
+    text = pa.array([" ".join(words(5, 400_000))])
+    near_duplicates.hashed_words(text[:0])
+    tracemalloc.start()
+    found, hashes, _, _ = near_duplicates.hashed_words(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(hashes) == 400_000 and len(set(hashes.tolist())) == 400
+    assert peak < 25 * len(text[0].as_py())
+
+
+def test_counts_of_blocks_are_added_up_in_steps(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SUMMED_SHINGLES", 50)
+    rng = np.random.default_rng(4)
+    ids = [np.unique(rng.integers(0, 1 << 32, n, dtype=np.uint32) >> np.uint32(24)) for n in (1, 90, 300)]
+    further = [rng.integers(0, 5, len(x)).astype(np.uint32) for x in ids]
+    total = collections.Counter()
+    for x, n in zip(ids, further, strict=True):
+        total.update(dict(zip(x.tolist(), (n + 1).tolist(), strict=True)))
+    assert [x.tolist() for x in near_duplicates.added_up(ids, further)] == [[total[i] - 1 for i in x.tolist()] for x in ids]
+
+
 def test_different_texts_without_an_id_or_with_one_id_are_kept(spark):
     texts = [" ".join(words(seed, 60, 5000)) for seed in range(20, 26)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4]), (None, None), (7, texts[5])]
