@@ -84,3 +84,38 @@ def test_a_corrected_month(spark, tmp_path):
     assert run() == [(JAN, "North", 2, 1, 2, 1), (JAN, "South", 0, 1, 0, 1)]
     assert run(month=MAR) == []
     assert rows_of(warehouse.read("roster"), "person_id", "month") == [("A", JAN), ("A", FEB), ("C", JAN)]
+
+
+def test_a_corrected_month_leaves_the_people_of_other_months(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "stored"))
+    rows = [member("A", JAN, roles="Cook"), member("B", JAN, roles="Cook, Baker"), member("A", FEB, roles="Baker")]
+    warehouse.replace(spark.createDataFrame(rows, stored_schema("roster")), "roster")
+    names = lambda label: (spark.createDataFrame([("Kari", label)], "first_name string, label string"), spark.createDataFrame([], "name string, label string"))
+    refresh.rebuild_derived(warehouse, *names("female"))
+    files = lambda month: {f for f in warehouse.read("people").inputFiles() if f"month={month}" in f}
+    derived = lambda: {t: sorted(map(str, warehouse.read(t).collect())) for t in refresh.REFRESHED_TABLES[1:]}
+
+    def check(label, stays):
+        before = files(JAN)
+        refresh.correct_month(warehouse, exports(spark, [member("A", FEB, roles="Smith")]), *names(label)).collect()
+        assert (files(JAN) == before) == stays
+        got = derived()
+        refresh.rebuild_derived(warehouse, *names(label))
+        assert got == derived()
+
+    check("female", stays=True)
+    check("male", stays=False)
+
+
+def test_a_month_whose_correction_stopped_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "stored"))
+    warehouse.replace(spark.createDataFrame([member("A", JAN), member("A", FEB)], stored_schema("roster")), "roster")
+    lookups = spark.createDataFrame([("Kari", "female")], "first_name string, label string"), spark.createDataFrame([], "name string, label string")
+    refresh.rebuild_derived(warehouse, *lookups)
+    again = exports(spark, [member("B", JAN), member("C", FEB)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(refresh, "build_people", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.correct_month(warehouse, again, *lookups, month=JAN)
+    refresh.correct_month(warehouse, again, *lookups, month=FEB)
+    assert rows_of(warehouse.read("people"), "person_id", "month") == [("B", JAN), ("C", FEB)]
